@@ -1,0 +1,47 @@
+"""Approximate most-frequent items for inputs too large to count every item.
+
+Each partition keeps only the items whose local count exceeds `eps` times its
+local row count (at most 1/eps of them): an item whose global count exceeds
+eps*N must pass that test in at least one partition, so the union of the
+local survivors holds every heavy item. Only those candidates are shuffled and
+counted exactly, so the shuffle carries at most partitions/eps small rows
+instead of the whole vocabulary, and every reported count is exact, which is
+well within eps*N of the truth.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _local_heavy(eps: float):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: pd.Series | None = None
+        total = 0
+        for pdf in batches:
+            total += len(pdf)
+            vc = pdf["item"].value_counts()
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
+        if counts is None or total == 0:
+            return
+        kept = counts[counts > eps * total]
+        yield pd.DataFrame({"item": kept.index.astype(str), "local": kept.values.astype("int64")})
+
+    return run
+
+
+def heavy_hitters(items: DataFrame, item_col: str, k: int, eps: float) -> DataFrame:
+    """Up to k items with the largest counts among those above eps of the input.
+
+    Returns item, approx_count. Every item whose count exceeds the k-th
+    largest count by more than 2*eps*N is listed, and no listed item falls
+    below the k-th largest count by more than 2*eps*N.
+    """
+    col = items.select(F.col(item_col).alias("item")).where(F.col("item").isNotNull())
+    candidates = col.mapInPandas(_local_heavy(eps), "item string, local long").select("item").distinct()
+    counted = col.join(candidates, "item", "left_semi").groupBy("item").agg(F.count(F.lit(1)).alias("approx_count"))
+    return counted.orderBy(F.col("approx_count").desc(), F.col("item").asc()).limit(k)
