@@ -9,9 +9,11 @@ sizes (one row per partition, so its broadcast is bounded by the partition
 count, not by the data). Neighbours in the order are then found with an
 equi-join on row number, whose keys are unique and evenly spread.
 
-Both uses of the range-partitioned rows come from one exchange (Spark reuses
-it), and the order must be total (unique) so that re-executed tasks number
-the same rows the same way.
+The partition-tagged rows are checkpointed to reliable storage before they
+are counted and numbered, so both reads see the same partitioning even when
+adaptive execution would coalesce the two reads differently or an executor
+is lost in between; the order must be total (unique) so that the numbering is
+the same on every run.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ def global_row_number(
     tagged = ranged.withColumn("_seq_part", F.spark_partition_id()).withColumn(
         "_seq_mid", F.monotonically_increasing_id()
     )
+    tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy("_seq_part").agg(
         F.count(F.lit(1)).alias("_seq_n"), F.min("_seq_mid").alias("_seq_first")
     )
