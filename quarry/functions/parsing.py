@@ -11,10 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal 32-bit integer text: optional sign, digits (leading zeros allowed).
-INT_TEXT = r"^[+-]?[0-9]+$"
+# \z anchors at the very end, so a trailing line break does not pass.
+INT_TEXT = r"^[+-]?[0-9]+\z"
 
 # Event time text: yyyy-MM-ddTHH:mm:ss followed by Z, +HH, -HH, +HHMM or -HHMM.
-EVENT_TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}([0-9]{2})?)$"
+EVENT_TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}([0-9]{2})?)\z"
 EVENT_TS_PATTERN = "yyyy-MM-dd'T'HH:mm:ssX"
 
 
