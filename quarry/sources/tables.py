@@ -93,6 +93,16 @@ class TableStore:
     def schema(self, name: str) -> T.StructType:
         return self.read(name).schema
 
+    def ensure_version(self, name: str) -> str:
+        """Path of the newest version, creating an empty first version when there is none."""
+        path = self.current_path(name)
+        if path is None:
+            path = self._version_path(name, 1)
+            fs = self._fs(path)
+            fs.mkdirs(self._Path(path))
+            fs.create(self._Path(path, "_SUCCESS"), True).close()
+        return path
+
     def create_if_absent(self, name: str, schema: T.StructType) -> None:
         if not self.exists(name):
             empty = self.spark.createDataFrame([], schema)
