@@ -18,6 +18,7 @@ from quarry.operators import scd2
 from quarry.operators import text_stats as ts
 from quarry.operators.heavy_hitters import heavy_hitters
 from quarry.plans import customer_flow as flow
+from quarry.plans import incremental
 from quarry.sources.feeds import FeedTables
 from quarry.sources.tables import TableStore, fresh_root
 
@@ -293,6 +294,15 @@ def customer_history_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return flow.refresh_all(store, feeds(spark, folder)).select(*scd2.DIMENSION_COLUMNS)
 
 
+def customer_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the customer files batch by batch; the run stops after two batches and is resumed."""
+    store = job_store(spark, "customer_incremental_merge")
+    f = feeds(spark, folder)
+    incremental.merge_landed_files(store, f, max_batches=2)
+    incremental.merge_landed_files(store, f)
+    return incremental.merged_dimension(store)
+
+
 def scd2_current(spark: SparkSession, folder: str) -> DataFrame:
     return scd2.current_versions(dimension(spark, folder))
 
