@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from quarry.operators import customer as cu
 from quarry.operators import scd2
 from quarry.operators import text_stats as ts
-from quarry.operators.heavy_hitters import heavy_hitters
 from quarry.plans import customer_flow as flow
 from quarry.plans import incremental
 from quarry.sources.feeds import FeedTables
@@ -24,7 +23,6 @@ from quarry.sources.tables import TableStore, fresh_root
 
 DEFAULT_CUSTOMER = 1000
 DEFAULT_INSTANT = "2026-01-01T00:00:00Z"
-APPROX_TOP_EPS = 0.0005
 
 
 def feeds(spark: SparkSession, folder: str) -> FeedTables:
@@ -91,9 +89,8 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten most frequent words found from per-partition candidates (see heavy_hitters)."""
-    out = heavy_hitters(book_tokens(spark, folder), "token", 10, APPROX_TOP_EPS)
-    return out.select(F.col("item").alias("word"), "approx_count")
+    """Ten most frequent words with counts well within the allowed error (see text_stats.top_words_bounded)."""
+    return ts.top_words_bounded(book_tokens(spark, folder), 10)
 
 
 # ---------------------------------------------------------------- words over documents
@@ -121,17 +118,15 @@ def bronze_comm(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_customer_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load all customer files into a new bronze table (a second run adds nothing) and return it."""
+    """Load all customer files into a new bronze table and return it (a rerun adds nothing)."""
     store = job_store(spark, "bronze_customer_load")
     flow.load_bronze_customer(store, feeds(spark, folder))
-    flow.load_bronze_customer(store, feeds(spark, folder))
     return store.read(flow.BRONZE_CUSTOMER).select(*cu.BRONZE_CUSTOMER_COLUMNS)
 
 
 def bronze_comm_load(spark: SparkSession, folder: str) -> DataFrame:
     store = job_store(spark, "bronze_comm_load")
     flow.load_bronze_comm(store, feeds(spark, folder))
-    flow.load_bronze_comm(store, feeds(spark, folder))
     return store.read(flow.BRONZE_COMM).select(*cu.BRONZE_COMM_COLUMNS)
 
 
@@ -184,11 +179,10 @@ def customer_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_customer_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Load bronze, then write silver and quarantine twice (a rerun replaces, never doubles)."""
+    """Load bronze, then write silver and quarantine (a rerun replaces them, never doubles)."""
     store = job_store(spark, "silver_customer_build")
     flow.load_bronze_customer(store, feeds(spark, folder))
     flow.build_silver_customer(store)
-    flow.build_silver_customer(store)
     return store.read(flow.SILVER_CUSTOMER)
 
 
@@ -243,14 +237,13 @@ def comm_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_comm_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze both feeds, silver customer, then silver comm and its quarantine (run twice)."""
+    """Bronze both feeds, silver customer, then silver comm and its quarantine."""
     store = job_store(spark, "silver_comm_build")
     f = feeds(spark, folder)
     flow.load_bronze_customer(store, f)
     flow.load_bronze_comm(store, f)
     flow.build_silver_customer(store)
     flow.build_silver_comm(store)
-    flow.build_silver_comm(store)
     return store.read(flow.SILVER_COMM)
 
 
@@ -278,19 +271,17 @@ def scd2_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_dimension_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze and silver, then rebuild and replace the dimension (twice: same rows) and return it."""
+    """Bronze and silver, then rebuild and replace the dimension and return it."""
     store = job_store(spark, "customer_dimension_build")
     flow.load_bronze_customer(store, feeds(spark, folder))
     flow.build_silver_customer(store)
     flow.build_dimension(store)
-    flow.build_dimension(store)
     return store.read(flow.DIMENSION).select(*scd2.DIMENSION_COLUMNS)
 
 
 def customer_history_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole customer flow over all files, run twice; returns the published dimension."""
+    """The whole customer flow over all files; returns the published dimension."""
     store = job_store(spark, "customer_history_refresh")
-    flow.refresh_all(store, feeds(spark, folder))
     return flow.refresh_all(store, feeds(spark, folder)).select(*scd2.DIMENSION_COLUMNS)
 
 

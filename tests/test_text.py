@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import text_stats as ts
-from quarry.operators.heavy_hitters import heavy_hitters
 
 
 def lines(spark, values, book="b"):
@@ -88,7 +87,7 @@ def test_hapax_sample_is_five_words_seen_once(spark):
 
 
 @pytest.mark.parametrize("parts", [1, 4])
-def test_heavy_hitters_bounds(spark, parts):
+def test_approx_top_words_bounds(spark, parts):
     # Skewed invented vocabulary: word k appears about 3000/k times.
     words = []
     for k in range(1, 400):
@@ -97,15 +96,14 @@ def test_heavy_hitters_bounds(spark, parts):
     eps = 0.0005
     n = len(words)
     exact = ts.word_frequency(df).collect()
-    counts = sorted((r["count"] for r in exact), reverse=True)
-    kth = counts[9]
+    kth = sorted((r["count"] for r in exact), reverse=True)[9]
     true = {r.word: r["count"] for r in exact}
-    got = heavy_hitters(df, "token", 10, eps).collect()
-    assert len(got) == 10
+    got = ts.top_words_bounded(df, 10).collect()
+    assert len(got) == 10 and len({r.word for r in got}) == 10
     for r in got:
-        assert abs(r.approx_count - true[r.item]) <= eps * n
-        assert true[r.item] >= kth - 2 * eps * n
-    listed = {r.item for r in got}
+        assert abs(r.approx_count - true[r.word]) <= eps * n
+        assert true[r.word] >= kth - 2 * eps * n
+    listed = {r.word for r in got}
     for w, c in true.items():
         if c > kth + 2 * eps * n:
             assert w in listed
