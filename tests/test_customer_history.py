@@ -222,3 +222,22 @@ def test_file_audit_counts_zero_for_empty_files(spark, feeds):
     out = {r.file_name: (r.rows_loaded, r.distinct_rows) for r in
            cu.file_audit(feeds.inbound_files(), [feeds.customer(), feeds.customer_v2(), feeds.comm()]).collect()}
     assert out[A] == (2, 2) and out[D] == (5, 5) and out[M] == (9, 9)
+
+
+def test_views_and_sql_preview(spark, store):
+    from quarry.plans.views import preview, register_views
+
+    made = register_views(store, [flow.BRONZE_CUSTOMER, flow.DIMENSION, "missing_table"], prefix="t_")
+    assert made == ["t_" + flow.BRONZE_CUSTOMER, "t_" + flow.DIMENSION]
+    rows = preview(spark, "t_" + flow.BRONZE_CUSTOMER, ["cust_id", "source_file"], 3).collect()
+    assert [r.cust_id for r in rows] == [None, "1001", "1001"]
+    with pytest.raises(ValueError):
+        preview(spark, "t_" + flow.DIMENSION, ["no_such_column"])
+
+
+def test_distinct_words_command(spark, tmp_path):
+    from quarry.plans import word_count_cli
+
+    spark.createDataFrame([(1, "b", 1, "to be or not to be")], "line_id long, book string, line_no int, value string") \
+        .write.parquet(f"{tmp_path}/book_lines.parquet")
+    assert word_count_cli.distinct_words(spark, str(tmp_path)) == 4
