@@ -130,6 +130,43 @@ def history_of(dimension: DataFrame, cust_id: int) -> DataFrame:
     return numbered.select("version_no", *DIMENSION_COLUMNS).orderBy("version_no")
 
 
+def _utc_midnight(day: Column) -> Column:
+    """The instant 00:00 UTC of a date, independent of the session time zone."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * F.lit(86400))
+
+
+def active_by_month(dimension: DataFrame) -> DataFrame:
+    """month_start, customers: customers with a version valid at 00:00 UTC of each month start.
+
+    Months run from the one after the earliest eff_start to the one after the
+    latest. Each version is expanded to the month starts it covers
+    (eff_start <= t < eff_end, open end when current), so no version is
+    compared with every month: the work is one row per covered month, and
+    the single row of overall bounds is broadcast.
+    """
+    first_day = F.trunc(utc_date("eff_start"), "month")
+    bounds = dimension.agg(
+        F.add_months(F.min(first_day), 1).alias("_lo"), F.add_months(F.max(first_day), 1).alias("_hi")
+    )
+    start_day = utc_date("eff_start")
+    next_month = F.add_months(F.trunc(start_day, "month"), 1)
+    on_month_start = (F.dayofmonth(start_day) == 1) & (_utc_midnight(start_day) == F.col("eff_start"))
+    first_month = F.when(on_month_start, start_day).otherwise(next_month)
+    end_day = utc_date("eff_end")
+    last_before_end = F.when(
+        _utc_midnight(F.trunc(end_day, "month")) < F.col("eff_end"), F.trunc(end_day, "month")
+    ).otherwise(F.add_months(F.trunc(end_day, "month"), -1))
+    last_month = F.least(F.coalesce(last_before_end, F.col("_hi")), F.col("_hi"))
+    first_month = F.greatest(first_month, F.col("_lo"))
+    spans = dimension.crossJoin(F.broadcast(bounds)).select(
+        "cust_id", first_month.alias("_from"), last_month.alias("_to")
+    ).where(F.col("_from") <= F.col("_to"))
+    months = spans.select(
+        "cust_id", F.explode(F.sequence("_from", "_to", F.expr("INTERVAL 1 MONTH"))).alias("month_start")
+    )
+    return months.groupBy("month_start").agg(F.count(F.lit(1)).alias("customers"))
+
+
 def zero_length(dimension: DataFrame) -> DataFrame:
     return dimension.where(F.col("eff_end").isNotNull() & (F.col("eff_end") == F.col("eff_start")))
 

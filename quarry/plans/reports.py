@@ -307,6 +307,11 @@ def scd2_as_of(spark: SparkSession, folder: str, instant: str = DEFAULT_INSTANT)
     return scd2.as_of(dimension(spark, folder), t)
 
 
+def active_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with a valid version at the start of each month: the dimension's point-in-time size."""
+    return scd2.active_by_month(dimension(spark, folder))
+
+
 def zero_length_versions(spark: SparkSession, folder: str) -> DataFrame:
     return scd2.zero_length(dimension(spark, folder))
 

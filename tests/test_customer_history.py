@@ -241,3 +241,26 @@ def test_distinct_words_command(spark, tmp_path):
     spark.createDataFrame([(1, "b", 1, "to be or not to be")], "line_id long, book string, line_no int, value string") \
         .write.parquet(f"{tmp_path}/book_lines.parquet")
     assert word_count_cli.distinct_words(spark, str(tmp_path)) == 4
+
+
+def test_active_by_month_equals_as_of_per_month(spark):
+    # Invented versions around month boundaries, including zero-length and open-ended ones.
+    rows = [
+        (1, 1, ts(1, 0), dt.datetime(2026, 2, 1), False),
+        (2, 1, dt.datetime(2026, 2, 1), dt.datetime(2026, 2, 1), False),
+        (3, 1, dt.datetime(2026, 2, 1), None, True),
+        (4, 2, ts(15, 6), dt.datetime(2026, 3, 1, 0, 0, 1), False),
+        (5, 2, dt.datetime(2026, 3, 1, 0, 0, 1), None, True),
+        (6, 3, dt.datetime(2026, 2, 20), dt.datetime(2026, 3, 1), False),
+        (7, 3, dt.datetime(2026, 3, 1), dt.datetime(2026, 4, 10), False),
+        (8, 3, dt.datetime(2026, 4, 10), None, True),
+    ]
+    dim = spark.createDataFrame(rows, "scd_row_id long, cust_id int, eff_start timestamp, eff_end timestamp, is_current boolean")
+    got = {r.month_start: r.customers for r in scd2.active_by_month(dim).collect()}
+    want = {}
+    for month in [dt.date(2026, 2, 1), dt.date(2026, 3, 1), dt.date(2026, 4, 1), dt.date(2026, 5, 1)]:
+        t = F.lit(dt.datetime(month.year, month.month, 1)).cast("timestamp")
+        n = scd2.as_of(dim, t).count()
+        if n:
+            want[month] = n
+    assert got == want
