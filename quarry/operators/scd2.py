@@ -195,6 +195,21 @@ def change_log(dimension: DataFrame) -> DataFrame:
     )
 
 
+def attribute_change_counts(changes: DataFrame) -> DataFrame:
+    """Per attribute: versions whose change log lists it, and distinct customers with such a change."""
+    exploded = changes.select("cust_id", F.explode("changed_columns").alias("attribute"))
+    return exploded.groupBy("attribute").agg(
+        F.count(F.lit(1)).alias("versions"), F.countDistinct("cust_id").alias("customers")
+    )
+
+
+def email_domains(current: DataFrame) -> DataFrame:
+    """Current customers per e-mail domain: the text after the last '@' (NULL without one)."""
+    email = F.col("email")
+    domain = F.when(F.instr(email, "@") > 0, F.substring_index(email, "@", -1))
+    return current.groupBy(domain.alias("email_domain")).agg(F.count(F.lit(1)).alias("customers"))
+
+
 def insert_order_anomalies(dimension: DataFrame) -> DataFrame:
     """A first version that is not an INSERT, or an INSERT after the first version."""
     linked = with_previous(dimension, ["scd_row_id"])

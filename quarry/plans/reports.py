@@ -320,6 +320,16 @@ def scd2_change_log(spark: SparkSession, folder: str) -> DataFrame:
     return scd2.change_log(dimension(spark, folder))
 
 
+def attribute_change_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each customer attribute changes between consecutive versions."""
+    return scd2.attribute_change_counts(scd2.change_log(dimension(spark, folder)))
+
+
+def email_domain_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Current customers per e-mail domain."""
+    return scd2.email_domains(scd2_current(spark, folder))
+
+
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return scd2.late_arrivals(dimension(spark, folder))
 
