@@ -33,3 +33,24 @@ def test_report_matches_sql(spark, name, folder):
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     problem = diff(report(name)(spark, path), duck(path), report_sql.load(name))
     assert problem is None, problem
+
+
+@pytest.mark.parametrize("name", ["fk_check", "customer_dimension_build", "late_arrivals", "inbound_file_audit",
+                                  "comm_preference_history", "scd2_change_log"])
+def test_report_matches_sql_with_shuffle_joins(spark, name):
+    """The same rows when no side is small enough to broadcast, as on large inputs."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    old = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                          "spark.sql.adaptive.autoBroadcastJoinThreshold", "spark.sql.shuffle.partitions")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        problem = diff(report(name)(spark, path), duck(path), report_sql.load(name))
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert problem is None, problem
