@@ -15,6 +15,10 @@ numbers, so a hot customer is spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -280,7 +284,40 @@ def integrity_breaches(dimension: DataFrame) -> DataFrame:
     return current.unionByName(broken).unionByName(bad_ids)
 
 
-def late_arrivals(dimension: DataFrame) -> DataFrame:
+def _count_in_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Rows sorted by (cust_id, _base, _pos), whole blocks only: per row, later rows of its block ingested earlier."""
+    cust = pdf["cust_id"].to_numpy()
+    blk = pdf["_base"].to_numpy()
+    ingest = pdf["_ingest"].to_numpy()
+    counts = np.zeros(len(pdf), dtype="int64")
+    starts = np.flatnonzero(np.r_[True, (cust[1:] != cust[:-1]) | (blk[1:] != blk[:-1])])
+    ends = np.r_[starts[1:], len(pdf)]
+    for a, b in zip(starts, ends):
+        if b - a > 1:
+            seg = ingest[a:b]
+            later = np.triu(np.ones((b - a, b - a), dtype=bool), 1)
+            counts[a:b] = ((seg[None, :] < seg[:, None]) & later).sum(axis=1)
+    return pd.DataFrame({"scd_row_id": pdf["scd_row_id"].to_numpy(), "_n": counts})
+
+
+def _base_block_inversions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Count inside base blocks over a sorted partition, carrying a block cut by a batch edge."""
+    carry = None
+    for pdf in batches:
+        if carry is not None:
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        tail = (pdf["cust_id"] == pdf["cust_id"].iat[-1]) & (pdf["_base"] == pdf["_base"].iat[-1])
+        carry = pdf[tail]
+        done = pdf[~tail]
+        if len(done):
+            yield _count_in_blocks(done)
+    if carry is not None and len(carry):
+        yield _count_in_blocks(carry)
+
+
+def late_arrivals(dimension: DataFrame, base_bits: int = 10) -> DataFrame:
     """Versions ingested after a later-dated version of the same customer, with how many overtook them.
 
     A row r is overtaken by q (same customer) when q.eff_start > r.eff_start
@@ -290,15 +327,19 @@ def late_arrivals(dimension: DataFrame) -> DataFrame:
     count per row.
 
     Inversions are counted divide-and-conquer without ever grouping a whole
-    customer: at level L the customer's positions form blocks of 2^(L+1),
-    and each row in a block's left half counts the right-half rows ingested
-    earlier. Every later row with an earlier ingest is counted at exactly
-    one level (the highest bit where the two positions differ). Per level,
-    rows are reduced to (block, ingest time) histograms, and a running sum
-    over ingest times inside each block answers all left-half rows at once.
-    A block's window holds at most its distinct ingest times, so a hot
-    customer is spread over many blocks, and the number of levels is the
-    log of its version count.
+    customer. Positions within a customer are cut into base blocks of
+    2^base_bits consecutive versions; pairs inside a base block are counted
+    by a vectorised comparison in pandas (a block is at most that many small
+    rows, and a partition is streamed in Arrow batches with at most one block
+    carried between batches). Pairs in different base blocks are counted level by level: at
+    level L >= base_bits the positions form blocks of 2^(L+1), and each row in
+    a block's left half counts the right-half rows ingested earlier. Every
+    pair is counted exactly once (at the highest bit where the two positions
+    differ). Per level, rows are reduced to (block, ingest time) histograms
+    and a running sum over ingest times inside each block answers all
+    left-half rows at once; a block's window holds at most its distinct
+    ingest times. Customers with fewer versions than a base block never
+    reach the levels.
     """
     rows = dimension.where(F.col("ingest_ts").isNotNull()).select(
         "scd_row_id", "cust_id", "eff_start", "ingest_ts", "source_file"
@@ -306,16 +347,25 @@ def late_arrivals(dimension: DataFrame) -> DataFrame:
     span = rows.groupBy("cust_id").agg(
         F.min("scd_row_id").alias("_first"), F.max("scd_row_id").alias("_last")
     )
-    placed = rows.join(span, "cust_id").withColumn("_pos", F.col("scd_row_id") - F.col("_first"))
-    span_bits = F.greatest(F.lit(1), F.ceil(F.log2(F.col("_last") - F.col("_first") + F.lit(1))).cast("int"))
-    # One row per (row, level) where the customer has two halves at that level.
-    leveled = placed.select(
+    placed = rows.join(span, "cust_id").select(
         "scd_row_id",
         "cust_id",
         "ingest_ts",
-        "_pos",
-        F.explode(F.sequence(F.lit(0), span_bits - F.lit(1))).alias("_lvl"),
-    ).withColumns(
+        (F.col("scd_row_id") - F.col("_first")).alias("_pos"),
+        F.greatest(F.lit(1), F.ceil(F.log2(F.col("_last") - F.col("_first") + F.lit(1))).cast("int")).alias("_bits"),
+    )
+    base = (
+        placed.select(
+            "scd_row_id", "cust_id", "_pos", F.unix_micros("ingest_ts").alias("_ingest"),
+            F.shiftright("_pos", base_bits).alias("_base"),
+        )
+        .repartition("cust_id", "_base")
+        .sortWithinPartitions("cust_id", "_base", "_pos")
+        .mapInPandas(_base_block_inversions, "scd_row_id long, _n long")
+    )
+    # One row per (row, level above the base blocks) where the customer has two halves.
+    levels = F.when(F.col("_bits") > F.lit(base_bits), F.sequence(F.lit(base_bits), F.col("_bits") - F.lit(1)))
+    leveled = placed.select("scd_row_id", "cust_id", "ingest_ts", "_pos", F.explode(levels).alias("_lvl")).withColumns(
         {
             "_block": F.expr("shiftright(_pos, _lvl + 1)"),
             "_right": F.expr("(shiftright(_pos, _lvl) & 1) = 1"),
@@ -345,10 +395,11 @@ def late_arrivals(dimension: DataFrame) -> DataFrame:
         .where(F.col("_query"))
         .select(*cell, "_earlier")
     )
+    across = left_rows.join(answered, cell).select("scd_row_id", F.col("_earlier").alias("_n"))
     per_row = (
-        left_rows.join(answered, cell)
+        base.unionByName(across)
         .groupBy("scd_row_id")
-        .agg(F.sum("_earlier").cast("bigint").alias("overtaken"))
+        .agg(F.sum("_n").cast("bigint").alias("overtaken"))
         .where(F.col("overtaken") > 0)
     )
     return rows.join(per_row, "scd_row_id").select(

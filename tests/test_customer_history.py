@@ -178,13 +178,19 @@ def test_global_row_number_equals_single_window(spark):
     assert sorted(map(tuple, fast.collect()), key=repr) == sorted(map(tuple, slow.collect()), key=repr)
 
 
-def test_late_arrivals_equal_brute_force(spark):
+@pytest.mark.parametrize("base_bits, arrow_batch", [(2, 10000), (10, 10000), (4, 7)])
+def test_late_arrivals_equal_brute_force(spark, base_bits, arrow_batch):
+    # Small Arrow batches cut base blocks across batch edges.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(arrow_batch))
     events = random_events(spark, 1500)
     dim = global_row_number(
         events, [F.col("cust_id"), F.col("eff_start"), F.col("ingest_ts").asc_nulls_first(), F.col("source_file")],
         "scd_row_id", partitions=5,
     )
-    got = {r.scd_row_id: r.overtaken for r in scd2.late_arrivals(dim).collect()}
+    try:
+        got = {r.scd_row_id: r.overtaken for r in scd2.late_arrivals(dim, base_bits).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
     rows = dim.collect()
     want = {}
     by = {}
