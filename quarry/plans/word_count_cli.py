@@ -1,6 +1,6 @@
 """Command line: number of distinct words of a text source.
 
-    spark-submit -m quarry.plans.word_count_cli <folder> [table] [--column value]
+    python -m quarry.plans.word_count_cli <folder> [table] [--column value]
 
 `folder` holds the input tables; `table` (default book_lines) is a table of
 text lines. Prints the source and its distinct word count.
