@@ -123,14 +123,15 @@ class TableStore:
         nxt = (vs[-1] + 1) if vs else 1
         df.write.mode("errorifexists").parquet(self._version_path(name, nxt))
 
-    def overwrite_partitions(self, name: str, df: DataFrame, partition_col: str) -> None:
-        """Replace only the partitions of `partition_col` that `df` holds, in the current version."""
+    def overwrite_partitions(self, name: str, df: DataFrame, partition_cols: str | list[str]) -> None:
+        """Replace only the partitions (of `partition_cols`) that `df` holds, in the current version."""
+        cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
         path = self.current_path(name)
         if path is None:
-            df.write.partitionBy(partition_col).mode("errorifexists").parquet(self._version_path(name, 1))
+            df.write.partitionBy(*cols).mode("errorifexists").parquet(self._version_path(name, 1))
             return
         (
-            align_to(df, self.schema(name)).write.partitionBy(partition_col)
+            align_to(df, self.schema(name)).write.partitionBy(*cols)
             .option("partitionOverwriteMode", "dynamic")
             .mode("overwrite")
             .parquet(path)
