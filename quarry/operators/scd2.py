@@ -421,6 +421,17 @@ COMM_HISTORY_COLUMNS = [
 ]
 
 
+# Order of preference versions of one customer after the event time.
+PREFERENCE_TIEBREAK = ["ingest_ts", "source_file", "event_type", "reach_via"]
+
+
+def _preference_events(silver_comm: DataFrame) -> DataFrame:
+    cols = ["cust_id", "event_type", "event_ts", "reach_via", "ingest_ts", "source_file"]
+    return keep_latest(
+        silver_comm.select(*cols), ["cust_id", "event_ts", "reach_via"], ["ingest_ts", "source_file", "event_type"]
+    )
+
+
 def preference_history(silver_comm: DataFrame, partitions: int | None = None) -> DataFrame:
     """Type 2 history of the preferred channel per customer from silver comm events.
 
@@ -428,14 +439,35 @@ def preference_history(silver_comm: DataFrame, partitions: int | None = None) ->
     then the greatest source_file and event_type; versions are ordered by
     event time, ingest time, source_file, event_type, channel.
     """
-    cols = ["cust_id", "event_type", "event_ts", "reach_via", "ingest_ts", "source_file"]
-    events = keep_latest(
-        silver_comm.select(*cols), ["cust_id", "event_ts", "reach_via"], ["ingest_ts", "source_file", "event_type"]
-    )
-    hist = versioned(events, "cust_id", "event_ts", ["ingest_ts", "source_file", "event_type", "reach_via"], partitions=partitions)
+    hist = versioned(_preference_events(silver_comm), "cust_id", "event_ts", PREFERENCE_TIEBREAK, partitions=partitions)
     return hist.select(*COMM_HISTORY_COLUMNS)
 
 
+def preference_changes(silver_comm: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Channel switches: versions of the preference history whose channel differs from the previous one.
+
+    One row per switch with the customer, the time of the switching version,
+    the channel before and after (NULL channels compare equal to each other)
+    and the file that delivered the switch. A customer's first version is not
+    a switch. The previous version is found by an equi-join on the global
+    version number, so a customer with most of the events is still spread
+    over many tasks.
+    """
+    order = version_order("cust_id", "event_ts", PREFERENCE_TIEBREAK)
+    versions = global_row_number(_preference_events(silver_comm), order, "_pref_seq", partitions)
+    linked = neighbour(
+        versions, "_pref_seq", ["cust_id"], {"reach_via": "previous_channel"}, step=-1, exists_col="_has_prev"
+    )
+    switched = linked.where(F.col("_has_prev") & ~F.col("reach_via").eqNullSafe(F.col("previous_channel")))
+    return switched.select(
+        "cust_id",
+        F.col("event_ts").alias("changed_at"),
+        "previous_channel",
+        F.col("reach_via").alias("new_channel"),
+        "source_file",
+    )
+
+
 def current_preference(history: DataFrame) -> DataFrame:
     return history.where(F.col("is_current")).select("cust_id", "reach_via", F.col("eff_start").alias("pref_since"))
 

@@ -362,6 +362,11 @@ def comm_preference_history(spark: SparkSession, folder: str) -> DataFrame:
     return scd2.preference_history(comm_silver(spark, folder))
 
 
+def comm_preference_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every switch of a customer's preferred channel, with the channel before and after."""
+    return scd2.preference_changes(comm_silver(spark, folder))
+
+
 def comm_current_preference(spark: SparkSession, folder: str) -> DataFrame:
     return scd2.current_preference(comm_preference_history(spark, folder))
 

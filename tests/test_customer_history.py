@@ -270,3 +270,42 @@ def test_active_by_month_equals_as_of_per_month(spark):
         if n:
             want[month] = n
     assert got == want
+
+
+def test_preference_changes_equal_brute_force(spark):
+    """Invented comm events: a hot customer, repeats, NULL channels, equal times and same-channel runs."""
+    rnd = random.Random(11)
+    t0 = dt.datetime(2024, 3, 1)
+    rows = []
+    for i in range(400):
+        cust = 7 if rnd.random() < 0.5 else rnd.randint(1, 12)
+        when = t0 + dt.timedelta(hours=rnd.randint(0, 300))
+        channel = rnd.choice(["email", "sms", "sms", "post", None])
+        ingest = None if rnd.random() < 0.05 else t0 + dt.timedelta(days=rnd.randint(0, 20))
+        rows.append((cust, rnd.choice(["INSERT", "UPDATE"]), when, channel, ingest, f"f{rnd.randint(0, 30):02d}"))
+    rows += rows[:40]
+    schema = "cust_id int, event_type string, event_ts timestamp, reach_via string, ingest_ts timestamp, source_file string"
+    got = scd2.preference_changes(spark.createDataFrame(rows, schema), partitions=5).collect()
+
+    def nulls_first(v):
+        return (v is not None, v)
+
+    def latest(r):
+        return (nulls_first(r[4]), nulls_first(r[5]), nulls_first(r[1]))
+
+    kept = {}
+    for r in rows:
+        key = (r[0], r[2], r[3])
+        if key not in kept or latest(r) > latest(kept[key]):
+            kept[key] = r
+    expected = []
+    per_cust = {}
+    for r in kept.values():
+        per_cust.setdefault(r[0], []).append(r)
+    for cust, events in per_cust.items():
+        events.sort(key=lambda r: (r[2], nulls_first(r[4]), r[5], r[1], nulls_first(r[3])))
+        for prev, cur in zip(events, events[1:]):
+            if prev[3] != cur[3]:
+                expected.append((cust, cur[2], prev[3], cur[3], cur[5]))
+    assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
+    assert expected
