@@ -139,15 +139,23 @@ def _utc_midnight(day: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * F.lit(86400))
 
 
-def active_by_month(dimension: DataFrame) -> DataFrame:
-    """month_start, customers: customers with a version valid at 00:00 UTC of each month start.
+# Version columns carried into each month snapshot.
+SNAPSHOT_COLUMNS = ["cust_id", "scd_row_id", *CUSTOMER_ATTRIBUTES, "eff_start", "eff_end"]
+
+
+def month_snapshots(dimension: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """month_start, then the version valid at 00:00 UTC of that month start, for every customer.
 
     Months run from the one after the earliest eff_start to the one after the
     latest. Each version is expanded to the month starts it covers
     (eff_start <= t < eff_end, open end when current), so no version is
-    compared with every month: the work is one row per covered month, and
-    the single row of overall bounds is broadcast.
+    compared with every month: the work is one row per covered month, which
+    is the size of the result, and the single row of overall bounds is
+    broadcast. A customer has at most one version at an instant, so each
+    (month_start, cust_id) appears once. `columns` are the version columns
+    carried (all of SNAPSHOT_COLUMNS by default).
     """
+    carried = columns or SNAPSHOT_COLUMNS
     first_day = F.trunc(utc_date("eff_start"), "month")
     bounds = dimension.agg(
         F.add_months(F.min(first_day), 1).alias("_lo"), F.add_months(F.max(first_day), 1).alias("_hi")
@@ -163,11 +171,16 @@ def active_by_month(dimension: DataFrame) -> DataFrame:
     last_month = F.least(F.coalesce(last_before_end, F.col("_hi")), F.col("_hi"))
     first_month = F.greatest(first_month, F.col("_lo"))
     spans = dimension.crossJoin(F.broadcast(bounds)).select(
-        "cust_id", first_month.alias("_from"), last_month.alias("_to")
+        *carried, first_month.alias("_from"), last_month.alias("_to")
     ).where(F.col("_from") <= F.col("_to"))
-    months = spans.select(
-        "cust_id", F.explode(F.sequence("_from", "_to", F.expr("INTERVAL 1 MONTH"))).alias("month_start")
+    return spans.select(
+        F.explode(F.sequence("_from", "_to", F.expr("INTERVAL 1 MONTH"))).alias("month_start"), *carried
     )
+
+
+def active_by_month(dimension: DataFrame) -> DataFrame:
+    """month_start, customers: customers with a version valid at 00:00 UTC of each month start."""
+    months = month_snapshots(dimension, ["cust_id"])
     return months.groupBy("month_start").agg(F.count(F.lit(1)).alias("customers"))
 
 

@@ -312,6 +312,11 @@ def active_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return scd2.active_by_month(dimension(spark, folder))
 
 
+def customer_month_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's dimension version valid at the start of each month, for monthly snapshots."""
+    return scd2.month_snapshots(dimension(spark, folder))
+
+
 def zero_length_versions(spark: SparkSession, folder: str) -> DataFrame:
     return scd2.zero_length(dimension(spark, folder))
 
