@@ -109,6 +109,23 @@ def current_versions(dimension: DataFrame) -> DataFrame:
     return dimension.where(F.col("is_current"))
 
 
+def latest_versions(silver: DataFrame) -> DataFrame:
+    """cust_id, attributes and eff_start of each customer's current version, straight from silver events.
+
+    The current version is the last deduplicated event in version order.
+    Copies of one event share its time and attributes, so the copy that
+    deduplication keeps (latest ingest, then file, then event type) is also
+    the greatest of them in version order; the last raw event is therefore
+    the last deduplicated one, and a single max aggregate per customer finds
+    it. The aggregate combines map-side, so a customer with a third of all
+    events sends one row per task through the exchange, and no version
+    numbering is needed when the ids are not wanted.
+    """
+    order = ["event_ts_parsed"] + VERSION_TIEBREAK
+    last = keep_latest(silver.select("cust_id", *order), ["cust_id"], order)
+    return last.select("cust_id", *CUSTOMER_ATTRIBUTES, F.col("event_ts_parsed").alias("eff_start"))
+
+
 def as_of(dimension: DataFrame, instant: Column) -> DataFrame:
     """Versions valid at `instant`: eff_start <= t < eff_end (open end when current).
 
@@ -481,6 +498,18 @@ def preference_changes(silver_comm: DataFrame, partitions: int | None = None) ->
     )
 
 
+def latest_preferences(silver_comm: DataFrame) -> DataFrame:
+    """cust_id, reach_via, pref_since of each customer's current channel, straight from silver comm events.
+
+    Equal to the current rows of `preference_history` for the same reason as
+    `latest_versions`: the copy that deduplication keeps is the greatest of
+    its copies in version order. One map-side-combined max per customer.
+    """
+    order = ["event_ts"] + PREFERENCE_TIEBREAK
+    last = keep_latest(silver_comm.select("cust_id", *order), ["cust_id"], order)
+    return last.select("cust_id", "reach_via", F.col("event_ts").alias("pref_since"))
+
+
 def current_preference(history: DataFrame) -> DataFrame:
     return history.where(F.col("is_current")).select("cust_id", "reach_via", F.col("eff_start").alias("pref_since"))
 

@@ -357,7 +357,7 @@ def top_changing_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_customers_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    return scd2.customers_by(scd2_current(spark, folder), "addr_state")
+    return scd2.customers_by(scd2.latest_versions(customer_silver(spark, folder)), "addr_state")
 
 
 # ---------------------------------------------------------------- contact preference history
@@ -373,11 +373,11 @@ def comm_preference_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def comm_current_preference(spark: SparkSession, folder: str) -> DataFrame:
-    return scd2.current_preference(comm_preference_history(spark, folder))
+    return scd2.latest_preferences(comm_silver(spark, folder))
 
 
 def customer_contact_view(spark: SparkSession, folder: str) -> DataFrame:
-    return scd2.contact_view(scd2_current(spark, folder), comm_current_preference(spark, folder))
+    return scd2.contact_view(scd2.latest_versions(customer_silver(spark, folder)), comm_current_preference(spark, folder))
 
 
 def reach_via_distribution(spark: SparkSession, folder: str) -> DataFrame:

@@ -309,3 +309,37 @@ def test_preference_changes_equal_brute_force(spark):
                 expected.append((cust, cur[2], prev[3], cur[3], cur[5]))
     assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
     assert expected
+
+
+def test_latest_versions_equal_current_dimension_rows(spark):
+    """Invented events with copies of one event under other ingest times, files and types, and equal times."""
+    rnd = random.Random(5)
+    t0 = dt.datetime(2025, 6, 1)
+    schema = (
+        "cust_id int, event_type string, event_ts_parsed timestamp, first_name string, last_name string, "
+        "email string, phone string, addr_city string, addr_state string, addr_postal string, "
+        "ingest_ts timestamp, source_file string"
+    )
+    rows = []
+    for _ in range(300):
+        cust = 3 if rnd.random() < 0.4 else rnd.randint(1, 15)
+        when = t0 + dt.timedelta(hours=rnd.randint(0, 40))
+        ingest = None if rnd.random() < 0.1 else t0 + dt.timedelta(days=rnd.randint(0, 3))
+        rows.append((cust, rnd.choice(["INSERT", "UPDATE"]), when, rnd.choice(["a", "b", None]), "z", None,
+                     None, "c", rnd.choice(["NY", "CA"]), None, ingest, f"f{rnd.randint(0, 4)}"))
+    for r in rows[:60]:
+        rows.append(r[:1] + (rnd.choice(["INSERT", "UPDATE"]),) + r[2:10]
+                    + (rnd.choice([None, r[10], t0 + dt.timedelta(days=9)]), f"f{rnd.randint(0, 4)}"))
+    silver = spark.createDataFrame(rows, schema)
+    cols = ["cust_id"] + scd2.CUSTOMER_ATTRIBUTES + ["eff_start"]
+    want = scd2.current_versions(scd2.build_dimension(silver, partitions=3)).select(cols).collect()
+    got = scd2.latest_versions(silver).select(cols).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
+
+    comm = spark.createDataFrame(
+        [(r[0], r[1], r[2], r[3], r[10], r[11]) for r in rows],
+        "cust_id int, event_type string, event_ts timestamp, reach_via string, ingest_ts timestamp, source_file string",
+    )
+    want = scd2.current_preference(scd2.preference_history(comm, partitions=3)).collect()
+    got = scd2.latest_preferences(comm).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
