@@ -256,22 +256,38 @@ def insert_order_anomalies(dimension: DataFrame) -> DataFrame:
     return out.select("scd_row_id", "cust_id", "eff_start", "event_type", "anomaly")
 
 
-def changes_per_day(dimension: DataFrame) -> DataFrame:
-    """Per UTC day of eff_start: versions, distinct customers, customers whose first version starts then."""
-    linked = with_previous(dimension, ["scd_row_id"]).withColumn("day", utc_date("eff_start"))
-    return linked.groupBy("day").agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.countDistinct("cust_id").alias("customers"),
-        F.count(F.when(~F.col("has_prev"), True)).alias("new_customers"),
+def changes_per_day(events: DataFrame) -> DataFrame:
+    """Per UTC day of eff_start: versions, distinct customers, customers whose first version starts then.
+
+    Takes the deduplicated events (one per version). A customer's first
+    version starts at its earliest event time, so neither the version
+    numbering nor a neighbour lookup is needed: both counts are aggregates
+    that combine map-side, and the two per-day tables are joined on the day.
+    """
+    day = utc_date("event_ts_parsed").alias("day")
+    per_day = events.groupBy(day).agg(
+        F.count(F.lit(1)).alias("versions"), F.countDistinct("cust_id").alias("customers")
+    )
+    first = events.groupBy("cust_id").agg(F.min("event_ts_parsed").alias("event_ts_parsed"))
+    new_per_day = first.groupBy(day).agg(F.count(F.lit(1)).alias("new_customers"))
+    return per_day.join(new_per_day, "day", "left").select(
+        "day", "versions", "customers", F.coalesce(F.col("new_customers"), F.lit(0)).cast("bigint").alias("new_customers")
     )
 
 
-def top_changing(dimension: DataFrame, n: int = 20) -> DataFrame:
-    """The n customers with the most versions (ties: smaller id), with zero-length counts."""
-    per = dimension.groupBy("cust_id").agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.count(F.when(F.col("eff_end") == F.col("eff_start"), True)).alias("zero_length"),
-    )
+def top_changing(events: DataFrame, n: int = 20) -> DataFrame:
+    """The n customers with the most versions (ties: smaller id), with zero-length counts.
+
+    Takes the deduplicated events (one per version). Versions sharing an
+    event time are adjacent in version order and all but the last of them
+    end where they start, so a customer's zero-length versions are its
+    versions minus its distinct event times. Counting per (customer, time)
+    and then per customer keeps both aggregates combinable map-side.
+    """
+    per_time = events.groupBy("cust_id", "event_ts_parsed").agg(F.count(F.lit(1)).alias("_n"))
+    per = per_time.groupBy("cust_id").agg(
+        F.sum("_n").alias("versions"), F.count(F.lit(1)).alias("_times")
+    ).select("cust_id", "versions", (F.col("versions") - F.col("_times")).alias("zero_length"))
     top = per.orderBy(F.col("versions").desc(), F.col("cust_id").asc()).limit(n)
     w = Window.orderBy(F.col("versions").desc(), F.col("cust_id").asc())
     return top.select(F.row_number().over(w).alias("rank"), "cust_id", "versions", "zero_length")

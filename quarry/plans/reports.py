@@ -332,7 +332,7 @@ def attribute_change_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def email_domain_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Current customers per e-mail domain."""
-    return scd2.email_domains(scd2_current(spark, folder))
+    return scd2.email_domains(scd2.latest_versions(customer_silver(spark, folder)))
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,11 +349,11 @@ def insert_order_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_changes_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    return scd2.changes_per_day(dimension(spark, folder))
+    return scd2.changes_per_day(scd2.dedup_events(customer_silver(spark, folder)))
 
 
 def top_changing_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return scd2.top_changing(dimension(spark, folder), 20)
+    return scd2.top_changing(scd2.dedup_events(customer_silver(spark, folder)), 20)
 
 
 def current_customers_by_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -343,3 +343,42 @@ def test_latest_versions_equal_current_dimension_rows(spark):
     want = scd2.current_preference(scd2.preference_history(comm, partitions=3)).collect()
     got = scd2.latest_preferences(comm).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
+
+
+def test_day_and_top_counts_equal_dimension_brute_force(spark):
+    """Invented events: a hot customer, several versions at one instant, days with no new customer."""
+    rnd = random.Random(8)
+    t0 = dt.datetime(2025, 1, 1, 20)
+    schema = (
+        "cust_id int, event_type string, event_ts_parsed timestamp, first_name string, last_name string, "
+        "email string, phone string, addr_city string, addr_state string, addr_postal string, "
+        "ingest_ts timestamp, source_file string"
+    )
+    rows = []
+    for i in range(250):
+        cust = 4 if rnd.random() < 0.35 else rnd.randint(1, 30)
+        when = t0 + dt.timedelta(hours=rnd.choice([0, 0, 3, 7]) + 24 * rnd.randint(0, 6))
+        rows.append((cust, "UPDATE", when, rnd.choice("abcd"), None, None, None, None, "NY", None, t0, f"f{i % 7}"))
+    rows += rows[:30]
+    silver = spark.createDataFrame(rows, schema)
+    dim = [r.asDict() for r in scd2.build_dimension(silver, partitions=4).collect()]
+    by_cust = {}
+    for r in dim:
+        by_cust.setdefault(r["cust_id"], []).append(r)
+    day = {}
+    for cust, versions in by_cust.items():
+        versions.sort(key=lambda r: r["scd_row_id"])
+        for k, r in enumerate(versions):
+            d = day.setdefault(r["eff_start"].date(), [0, set(), 0])
+            d[0] += 1
+            d[1].add(cust)
+            d[2] += k == 0
+    want_days = {d: (v[0], len(v[1]), v[2]) for d, v in day.items()}
+    events = scd2.dedup_events(silver)
+    got_days = {r.day: (r.versions, r.customers, r.new_customers) for r in scd2.changes_per_day(events).collect()}
+    assert got_days == want_days
+
+    ranked = sorted(by_cust.items(), key=lambda kv: (-len(kv[1]), kv[0]))[:20]
+    want_top = [(i + 1, c, len(v), sum(r["eff_end"] == r["eff_start"] for r in v)) for i, (c, v) in enumerate(ranked)]
+    got_top = [tuple(r) for r in scd2.top_changing(events, 20).orderBy("rank").collect()]
+    assert got_top == want_top
