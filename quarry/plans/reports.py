@@ -367,6 +367,12 @@ def comm_preference_history(spark: SparkSession, folder: str) -> DataFrame:
     return scd2.preference_history(comm_silver(spark, folder))
 
 
+def comm_preference_as_of(spark: SparkSession, folder: str, instant: str = DEFAULT_INSTANT) -> DataFrame:
+    """Each customer's channel version valid at `instant` (ISO 8601 with offset)."""
+    t = F.to_timestamp(F.lit(instant), "yyyy-MM-dd'T'HH:mm:ssX")
+    return scd2.as_of(comm_preference_history(spark, folder), t)
+
+
 def comm_preference_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Every switch of a customer's preferred channel, with the channel before and after."""
     return scd2.preference_changes(comm_silver(spark, folder))

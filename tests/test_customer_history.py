@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -13,6 +14,7 @@ from quarry.operators import customer as cu
 from quarry.operators import scd2
 from quarry.operators.sequence import global_row_number
 from quarry.plans import customer_flow as flow
+from quarry.plans import reports
 from quarry.sources.feeds import FeedTables
 from quarry.sources.tables import TableStore
 
@@ -382,3 +384,13 @@ def test_day_and_top_counts_equal_dimension_brute_force(spark):
     want_top = [(i + 1, c, len(v), sum(r["eff_end"] == r["eff_start"] for r in v)) for i, (c, v) in enumerate(ranked)]
     got_top = [tuple(r) for r in scd2.top_changing(events, 20).orderBy("rank").collect()]
     assert got_top == want_top
+
+
+def test_preference_as_of_after_all_events_is_current_channel(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    late = reports.comm_preference_as_of(spark, folder, "2099-01-01T00:00:00Z")
+    assert late.groupBy("cust_id").count().where("count > 1").count() == 0
+    got = late.select("cust_id", "reach_via", F.col("eff_start").alias("pref_since")).collect()
+    want = reports.comm_current_preference(spark, folder).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
+    assert want
