@@ -24,7 +24,7 @@ from quarry.llm.stored import stored
 PERIOD = 1000
 QUEUES = 100
 BLOCK_ROWS = 16
-RUN_ROWS = 20_000
+RUN_ROWS = 2_000
 
 
 def period_slots(shares: Mapping[int, int]) -> dict[int, list[int]]:
