@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from quarry.functions.parsing import utc_date
 from quarry.operators.sequence import global_row_number, neighbour
 from quarry.sources.feeds import CUSTOMER_ATTRIBUTES
+from quarry.sources.tables import materialised
 
 SILVER_COLUMNS = (
     ["cust_id", "event_type", "event_ts_parsed"] + CUSTOMER_ATTRIBUTES + ["ingest_ts", "source_file"]
@@ -161,18 +162,16 @@ SNAPSHOT_COLUMNS = ["cust_id", "scd_row_id", *CUSTOMER_ATTRIBUTES, "eff_start",
 
 
 def month_snapshots(dimension: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """month_start, then the version valid at 00:00 UTC of that month start, for every customer.
+    """first_month and last_month, then the version valid at 00:00 UTC of these month starts and all between.
 
     Months run from the one after the earliest eff_start to the one after the
-    latest. Each version is expanded to the month starts it covers
-    (eff_start <= t < eff_end, open end when current), so no version is
-    compared with every month: the work is one row per covered month, which
-    is the size of the result, and the single row of overall bounds is
-    broadcast. A customer has at most one version at an instant, so each
-    (month_start, cust_id) appears once. `columns` are the version columns
-    carried (all of SNAPSHOT_COLUMNS by default).
+    latest. A version covers the month starts t with eff_start <= t < eff_end
+    (open end when current); one that covers none is left out, and none is
+    repeated, however far in the future an event is dated. The single row of
+    overall bounds is broadcast. `columns` are the version columns carried
+    (all of SNAPSHOT_COLUMNS by default).
     """
-    carried = columns or SNAPSHOT_COLUMNS
+    carried = SNAPSHOT_COLUMNS if columns is None else columns
     first_day = F.trunc(utc_date("eff_start"), "month")
     bounds = dimension.agg(
         F.add_months(F.min(first_day), 1).alias("_lo"), F.add_months(F.max(first_day), 1).alias("_hi")
@@ -187,18 +186,30 @@ def month_snapshots(dimension: DataFrame, columns: list[str] | None = None) -> D
     ).otherwise(F.add_months(F.trunc(end_day, "month"), -1))
     last_month = F.least(F.coalesce(last_before_end, F.col("_hi")), F.col("_hi"))
     first_month = F.greatest(first_month, F.col("_lo"))
-    spans = dimension.crossJoin(F.broadcast(bounds)).select(
-        *carried, first_month.alias("_from"), last_month.alias("_to")
-    ).where(F.col("_from") <= F.col("_to"))
-    return spans.select(
-        F.explode(F.sequence("_from", "_to", F.expr("INTERVAL 1 MONTH"))).alias("month_start"), *carried
+    spans = dimension.crossJoin(F.broadcast(bounds))
+    return spans.select(first_month.alias("first_month"), last_month.alias("last_month"), *carried).where(
+        "first_month <= last_month"
     )
 
 
 def active_by_month(dimension: DataFrame) -> DataFrame:
-    """month_start, customers: customers with a version valid at 00:00 UTC of each month start."""
-    months = month_snapshots(dimension, ["cust_id"])
-    return months.groupBy("month_start").agg(F.count(F.lit(1)).alias("customers"))
+    """month_start, customers: customers with a version valid at 00:00 UTC of each month start.
+
+    Each version counts up in its first month and down after its last; the running sum of
+    these changes, with one row per month, is the number of customers.
+    """
+    spans = month_snapshots(dimension, [])
+    change = F.inline(
+        F.array(
+            F.struct(F.col("first_month").alias("month_start"), F.lit(1).alias("change")),
+            F.struct(F.add_months("last_month", 1).alias("month_start"), F.lit(-1).alias("change")),
+        )
+    )
+    changes = spans.select(change).groupBy("month_start").agg(F.sum("change").alias("change"))
+    bounds = changes.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi"))
+    months = bounds.select(F.explode(F.expr("sequence(lo, hi, INTERVAL 1 MONTH)")).alias("month_start"))
+    running = F.sum(F.coalesce("change", F.lit(0))).over(Window.orderBy("month_start"))
+    return months.join(changes, "month_start", "left").select("month_start", running.alias("customers")).where("customers > 0")
 
 
 def zero_length(dimension: DataFrame) -> DataFrame:
@@ -301,8 +312,8 @@ def integrity_breaches(dimension: DataFrame) -> DataFrame:
     """Every breach of: one current row per customer, chained intervals, ids 1..n once each.
 
     problem is CURRENT_COUNT (per customer), BROKEN_CHAIN (per row whose
-    eff_end is not the next version's eff_start, or a last version with an
-    end) or ROW_ID (per row whose id is outside 1..n or repeated).
+    eff_end is not the eff_start of the next one in version order, whatever
+    their ids, or a last version with an end) or ROW_ID (per row whose id is outside 1..n or repeated).
     """
     current = (
         dimension.groupBy("cust_id")
@@ -310,7 +321,9 @@ def integrity_breaches(dimension: DataFrame) -> DataFrame:
         .where(F.col("_n") != 1)
         .select(F.lit("CURRENT_COUNT").alias("problem"), "cust_id", F.lit(None).cast("bigint").alias("scd_row_id"))
     )
-    nxt = neighbour(dimension, "scd_row_id", ["cust_id"], {"eff_start": "_next_start"}, step=1, exists_col="_has_next")
+    order = version_order("cust_id", "eff_start", [*VERSION_TIEBREAK, "scd_row_id"])
+    placed = global_row_number(dimension, order, "_place")
+    nxt = neighbour(placed, "_place", ["cust_id"], {"eff_start": "_next_start"}, step=1, exists_col="_has_next")
     broken = nxt.where(
         (F.col("_has_next") & ~F.col("eff_end").eqNullSafe(F.col("_next_start")))
         | (~F.col("_has_next") & F.col("eff_end").isNotNull())
@@ -393,7 +406,8 @@ def late_arrivals(dimension: DataFrame, base_bits: int = 10) -> DataFrame:
     span = rows.groupBy("cust_id").agg(
         F.min("scd_row_id").alias("_first"), F.max("scd_row_id").alias("_last")
     )
-    placed = rows.join(span, "cust_id").select(
+    # Stored first: Spark can then split the rows of a hot customer in the join.
+    placed = rows.join(materialised(span), "cust_id").select(
         "scd_row_id",
         "cust_id",
         "ingest_ts",

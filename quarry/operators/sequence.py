@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.sources.tables import materialised
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -37,7 +39,7 @@ def global_row_number(
     tagged = ranged.withColumn("_seq_part", F.spark_partition_id()).withColumn(
         "_seq_mid", F.monotonically_increasing_id()
     )
-    tagged = tagged.checkpoint(eager=True)
+    tagged = materialised(tagged)
     sizes = tagged.groupBy("_seq_part").agg(
         F.count(F.lit(1)).alias("_seq_n"), F.min("_seq_mid").alias("_seq_first")
     )

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from quarry.operators import customer as cu
 from quarry.operators import scd2
 from quarry.sources.feeds import COMM_COLUMNS, CUSTOMER_V2_COLUMNS, FeedTables
-from quarry.sources.tables import TableStore
+from quarry.sources.tables import TableStore, fresh_root, materialised
 
 BRONZE_CUSTOMER = "bronze_customer"
 BRONZE_COMM = "bronze_comm"
@@ -94,17 +94,10 @@ def build_silver_customer(store: TableStore) -> None:
 
 def build_silver_comm(store: TableStore) -> None:
     """Replace silver comm and the comm quarantine; needs the finished silver customer table."""
-    tagged = cu.tag_comm(store.read(BRONZE_COMM)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        checked = cu.fk_check(tagged, cu.parent_keys(store.read(SILVER_CUSTOMER)))
-        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            store.replace(SILVER_COMM, cu.silver_comm(checked))
-            store.replace(QUARANTINE_COMM, cu.quarantine_comm(tagged, checked))
-        finally:
-            checked.unpersist()
-    finally:
-        tagged.unpersist()
+    parents = cu.parent_keys(store.read(SILVER_CUSTOMER))
+    classified = materialised(cu.classify_comm(cu.tag_comm(store.read(BRONZE_COMM)), parents))
+    store.replace(SILVER_COMM, cu.silver_comm(classified))
+    store.replace(QUARANTINE_COMM, cu.quarantine_comm(classified))
 
 
 def build_dimension(store: TableStore, partitions: int | None = None) -> None:
@@ -179,9 +172,13 @@ class DimensionBreach(RuntimeError):
 
 
 def check_dimension(dimension: DataFrame) -> DataFrame:
-    """Return the integrity breaches of the dimension; raise DimensionBreach when there is any."""
-    breaches = scd2.integrity_breaches(dimension)
-    if not breaches.isEmpty():
-        sample = breaches.limit(5).collect()
-        raise DimensionBreach(f"dimension integrity breached, e.g. {sample}")
+    """Return the integrity breaches of the dimension, none; raise DimensionBreach when there is any.
+
+    All breaches are then in the table that the error names.
+    """
+    path = fresh_root(dimension.sparkSession, "dimension_breaches")
+    scd2.integrity_breaches(dimension).write.parquet(path)
+    breaches = dimension.sparkSession.read.parquet(path)
+    if found := breaches.count():
+        raise DimensionBreach(f"{found} breaches of the dimension's integrity, listed in {path}")
     return breaches

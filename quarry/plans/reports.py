@@ -174,6 +174,13 @@ def customer_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return cu.quarantine_customer(customer_tagged(spark, folder))
 
 
+def quarantine_customer_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the customer quarantine table and return it."""
+    store = job_store(spark, "quarantine_customer")
+    store.replace(flow.QUARANTINE_CUSTOMER, customer_quarantine(spark, folder))
+    return store.read(flow.QUARANTINE_CUSTOMER)
+
+
 def customer_silver(spark: SparkSession, folder: str) -> DataFrame:
     return cu.silver_customer(customer_tagged(spark, folder))
 
@@ -220,20 +227,31 @@ def fk_parent_keys(spark: SparkSession, folder: str) -> DataFrame:
     return cu.parent_keys(customer_silver(spark, folder))
 
 
+def comm_classified(spark: SparkSession, folder: str) -> DataFrame:
+    return cu.classify_comm(comm_tagged(spark, folder), fk_parent_keys(spark, folder))
+
+
 def fk_checked(spark: SparkSession, folder: str) -> DataFrame:
-    return cu.fk_check(comm_tagged(spark, folder), fk_parent_keys(spark, folder))
+    return cu.fk_check(comm_classified(spark, folder))
 
 
 def fk_orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return cu.fk_orphans(fk_checked(spark, folder))
+    return cu.fk_orphans(comm_classified(spark, folder))
 
 
 def comm_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return cu.quarantine_comm(comm_tagged(spark, folder), fk_checked(spark, folder))
+    return cu.quarantine_comm(comm_classified(spark, folder))
+
+
+def quarantine_comm_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the comm quarantine table and return it."""
+    store = job_store(spark, "quarantine_comm")
+    store.replace(flow.QUARANTINE_COMM, comm_quarantine(spark, folder))
+    return store.read(flow.QUARANTINE_COMM)
 
 
 def comm_silver(spark: SparkSession, folder: str) -> DataFrame:
-    return cu.silver_comm(fk_checked(spark, folder))
+    return cu.silver_comm(comm_classified(spark, folder))
 
 
 def silver_comm_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,7 +331,7 @@ def active_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_month_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's dimension version valid at the start of each month, for monthly snapshots."""
+    """The dimension versions valid at the start of a month, each with the first and last such month."""
     return scd2.month_snapshots(dimension(spark, folder))
 
 

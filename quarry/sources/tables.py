@@ -25,13 +25,15 @@ VERSION_PREFIX = "v"
 def shared_root(spark: SparkSession) -> str:
     """Folder for checkpoints and job tables that every executor can reach.
 
-    Uses spark.checkpoint.dir when the session names one; otherwise a folder
-    inside the session's warehouse directory, which is shared storage on a
-    cluster. The SparkContext checkpoint directory is set to it when unset.
+    Uses spark.checkpoint.dir when the session names one. A local session without
+    it gets a folder in its warehouse directory; on a cluster the setting is
+    required. The SparkContext checkpoint directory is set to it when unset.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_quarry_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
@@ -43,6 +45,12 @@ def fresh_root(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def materialised(df: DataFrame) -> DataFrame:
+    """`df` computed once into the shared checkpoint folder."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class TableStore:
     """Named Parquet tables under `root`."""
 
@@ -58,7 +66,8 @@ class TableStore:
     def _fs(self, path: str):
         return self._Path(path).getFileSystem(self._conf)
 
-    def _versions(self, name: str) -> list[int]:
+    def _versions(self, name: str, complete: bool = True) -> list[int]:
+        """Numbers of the table's versions; those that a stopped job left unfinished only if not `complete`."""
         base = f"{self.root}/{name}"
         fs = self._fs(base)
         p = self._Path(base)
@@ -68,10 +77,14 @@ class TableStore:
         for st in fs.listStatus(p):
             n = st.getPath().getName()
             if st.isDirectory() and n.startswith(VERSION_PREFIX) and n[1:].isdigit():
-                if fs.exists(self._Path(st.getPath(), "_SUCCESS")):
+                if not complete or fs.exists(self._Path(st.getPath(), "_SUCCESS")):
                     out.append(int(n[1:]))
         return sorted(out)
 
+    def _next_path(self, name: str) -> str:
+        """Path of a new version, past any unfinished one."""
+        return self._version_path(name, max(self._versions(name, complete=False), default=0) + 1)
+
     def _version_path(self, name: str, v: int) -> str:
         return f"{self.root}/{name}/{VERSION_PREFIX}{v:06d}"
 
@@ -97,7 +110,7 @@ class TableStore:
         """Path of the newest version, creating an empty first version when there is none."""
         path = self.current_path(name)
         if path is None:
-            path = self._version_path(name, 1)
+            path = self._next_path(name)
             fs = self._fs(path)
             fs.mkdirs(self._Path(path))
             fs.create(self._Path(path, "_SUCCESS"), True).close()
@@ -106,7 +119,7 @@ class TableStore:
     def create_if_absent(self, name: str, schema: T.StructType) -> None:
         if not self.exists(name):
             empty = self.spark.createDataFrame([], schema)
-            empty.write.mode("errorifexists").parquet(self._version_path(name, 1))
+            empty.write.mode("errorifexists").parquet(self._next_path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows matched by column name; new columns are added at the end."""
@@ -119,16 +132,14 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Write `df` as the new content of the table, schema included."""
-        vs = self._versions(name)
-        nxt = (vs[-1] + 1) if vs else 1
-        df.write.mode("errorifexists").parquet(self._version_path(name, nxt))
+        df.write.mode("errorifexists").parquet(self._next_path(name))
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_cols: str | list[str]) -> None:
         """Replace only the partitions (of `partition_cols`) that `df` holds, in the current version."""
         cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
         path = self.current_path(name)
         if path is None:
-            df.write.partitionBy(*cols).mode("errorifexists").parquet(self._version_path(name, 1))
+            df.write.partitionBy(*cols).mode("errorifexists").parquet(self._next_path(name))
             return
         (
             align_to(df, self.schema(name)).write.partitionBy(*cols)

@@ -15,11 +15,11 @@ REPORTS = {
     "word_frequency": reports.book_frequency,
     "silver_customer_normalize": reports.customer_normalized,
     "dq_rule_tags_customer": reports.customer_tagged,
-    "quarantine_customer": reports.customer_quarantine,
+    "quarantine_customer": reports.quarantine_customer_table,
     "comm_dq_tags": reports.comm_tagged,
     "fk_check": reports.fk_checked,
     "fk_orphans": reports.fk_orphan_rows,
-    "quarantine_comm": reports.comm_quarantine,
+    "quarantine_comm": reports.quarantine_comm_table,
 }
 
 

@@ -22,40 +22,34 @@ CUST_COLS = (
     "cust_id string, event_type string, event_ts string, first_name string, last_name string, email string, "
     "phone string, addr_city string, addr_state string, addr_postal string, source_file string"
 )
-A, B, C, D = (
-    "customers_20260120_01.csv",
-    "customers_20260121_01.csv",
-    "customers_20260122_late.csv",
-    "customers_20260123_01.csv",
-)
-M = "customers_comm_pref_20260123_01.csv"
+MONDAY, TUESDAY, RESENT, CHANNELS = "accounts-mon.csv", "accounts-tue.csv", "accounts-mon-again.csv", "channels-tue.csv"
 
-# Invented people and addresses, made up for the test.
+# Customers and contacts made up for the test: an id with spaces, zones, an event dated before the
+# customer's INSERT, a row delivered twice, and rows that break one or two rules.
 CUSTOMER_ROWS = [
-    ("1001", "INSERT", "2026-01-20T08:00:00Z", "Ann", "Lee", "ANN@EXAMPLE.COM", "555-0101", "Denver", "CO", "80202", A),
-    ("1002", "INSERT", "2026-01-20T08:05:00Z", "Bob", "Ray", "bob@example.com", "555-0102", "Boulder", "CO", "80301", A),
-    ("1001", "UPDATE", "2026-01-21T09:30:00Z", "Anne", "Kim", "ann.kim@example.com", "555-0101", "Denver", "CO", "80202", B),
-    ("1003", "INSERT", "2026-01-21T10:00:00Z", "Cy", "Ng", "cy@example.com", "555-0103", "Aurora", "CO", "80010", B),
-    ("1001", "UPDATE", "2026-01-20T08:30:00Z", "Ann", "Kim", "ann.kim@example.com", "555-0101", "Denver", "CO", "80202", C),
-    ("1004", "INSERT", None, "Dee", "Fox", "dee@example.com", "555-0104", "Golden", "CO", "80401", D),
-    (None, "INSERT", "2026-01-23T10:00:00Z", "Eve", "Orr", "eve@example.com", "555-0105", "Vail", "CO", "81657", D),
-    ("1005", "INSERT", "2026-01-23T10:00:00Z", "Fay", "Poe", "fay@example.com", "555-0106", "Moab", "UTAH", "84532", D),
-    ("1006", "INSERT", "2026-01-23T11:00:00Z", " gUs ", "McKAY", "gus@example.com", "555-0107", "Lyons", "CO", "80540", D),
-    ("1002", "UPDATE", "2026-01-20T08:03:00Z", "Bob", "Ray", "bob@example.com", "555-0199", "Boulder", "CO", "80302", D),
+    ("52", "INSERT", "2025-03-03T06:15:00Z", "Ines", "Bo", "INES@EXAMPLE.ORG", "700-1", "Reno", "NV", "89501", MONDAY),
+    (" 7 ", "INSERT", "2025-03-03T09:00:00+02", " toM", "Quill", "tq@example.org", "700-2", "Elko", "NV", "89801", MONDAY),
+    ("7", "UPDATE", "2025-03-04T11:45:00Z", "Tom", "Quill", "tom@example.org", "700-2", "Elko", "NV", "89801", TUESDAY),
+    ("310", "INSERT", "2025-03-04T12:00:00Z", "Uma", "Sand", None, "700-3", "Provo", "UT", "84601", TUESDAY),
+    ("x1", "INSERT", "2025-03-04T12:30:00Z", "Vic", "Tarn", None, "700-4", "Ogden", "UT", "84401", TUESDAY),
+    ("88", "INSERT", "04.03.2025", "Wes", "Ivy", None, "700-5", "Ely", "Nevada", "89301", TUESDAY),
+    ("310", "INSERT", "2025-03-04T12:00:00Z", "Uma", "Sand", None, "700-3", "Provo", "UT", "84601", RESENT),
+    ("52", "UPDATE", "2025-03-02T22:00:00-0300", "Ines", "Bo", "old@example.org", "700-1", "Reno", "NV", "89501", RESENT),
 ]
 COMM_ROWS = [
-    ("1001", "INSERT", "2026-01-23T10:00:00Z", "phone", M),
-    ("1001", "UPDATE", "2026-01-23T10:30:00Z", "eMAIL", M),
-    ("1002", "INSERT", "2026-01-23T11:00:00Z", "phone", M),
-    ("1002", "UPDATE", "2026-01-23T10:30:00Z", "PHONE", M),
-    ("1003", "INSERT", "2026-01-23T12:00:00Z", "email", M),
-    ("1006", "INSERT", "2026-01-23T04:00:00Z", "post", M),
-    ("1004", "INSERT", "2026-01-23T08:00:00Z", "sms", M),
-    ("1005", "INSERT", "2026-01-23T05:00:00Z", "email", M),
-    ("1007", "INSERT", "2026-01-23T03:00:00Z", "phone", M),
+    ("7", "INSERT", "2025-03-04T08:00:00Z", " SMS ", CHANNELS),
+    ("52", "INSERT", "2025-03-04T08:10:00Z", "Email", CHANNELS),
+    ("52", "UPDATE", "2025-03-04T09:00:00Z", "post", CHANNELS),
+    ("88", "INSERT", "2025-03-04T09:30:00Z", "sms", CHANNELS),
+    ("4000", "UPDATE", "2025-03-04T09:40:00Z", "phone", CHANNELS),
+    (None, "INSERT", "2025-03-04T09:50:00Z", "phone", CHANNELS),
 ]
 
 
+def march(day, hour, minute=0):
+    return dt.datetime(2025, 3, day, hour, minute)
+
+
 def ts(day, hour, minute=0):
     """A UTC instant as a naive datetime (the test session's time zone is UTC)."""
     return dt.datetime(2026, 1, day, hour, minute)
@@ -70,8 +64,8 @@ def feeds(spark, tmp_path_factory):
     spark.createDataFrame(
         COMM_ROWS, "cust_id string, event_type string, event_ts string, reach_via string, source_file string"
     ).write.parquet(f"{root}/comm_feed.parquet")
-    files = [(1, A, "customer", ts(20, 12)), (2, B, "customer", ts(21, 12)), (3, C, "customer", ts(22, 12)),
-             (4, D, "customer", ts(23, 12)), (5, M, "comm", ts(23, 13))]
+    files = [(1, MONDAY, "customer", march(3, 20)), (2, TUESDAY, "customer", march(4, 20)),
+             (3, RESENT, "customer", march(5, 20)), (4, CHANNELS, "comm", march(4, 21))]
     spark.createDataFrame(files, "file_id long, file_name string, feed string, landed_at timestamp").write.parquet(
         f"{root}/inbound_files.parquet"
     )
@@ -90,31 +84,29 @@ def test_counts(store):
                                                  flow.QUARANTINE_CUSTOMER, flow.SILVER_COMM, flow.QUARANTINE_COMM,
                                                  flow.DIMENSION]}
     assert counts == {
-        flow.BRONZE_CUSTOMER: 10, flow.BRONZE_COMM: 9, flow.SILVER_CUSTOMER: 7, flow.QUARANTINE_CUSTOMER: 3,
-        flow.SILVER_COMM: 6, flow.QUARANTINE_COMM: 3, flow.DIMENSION: 7,
+        flow.BRONZE_CUSTOMER: 8, flow.BRONZE_COMM: 6, flow.SILVER_CUSTOMER: 6, flow.QUARANTINE_CUSTOMER: 2,
+        flow.SILVER_COMM: 3, flow.QUARANTINE_COMM: 3, flow.DIMENSION: 5,
     }
 
 
 def test_quarantine_reasons(store):
     got = sorted((r.cust_id_int or 0, r.dq_failure_reasons) for r in store.read(flow.QUARANTINE_CUSTOMER).collect())
-    assert got == [(0, "MISSING_CUST_ID"), (1004, "MISSING_EVENT_TS"), (1005, "INVALID_STATE_LEN")]
-    comm = sorted((r.cust_id_int, r.dq_failure_reasons) for r in store.read(flow.QUARANTINE_COMM).collect())
-    assert comm == [(1004, "FK_MISSING_CUSTOMER"), (1005, "FK_MISSING_CUSTOMER"), (1007, "FK_MISSING_CUSTOMER")]
+    assert got == [(0, "MISSING_CUST_ID"), (88, "MISSING_EVENT_TS,INVALID_STATE_LEN")]
+    comm = sorted((r.cust_id_int or 0, r.dq_failure_reasons) for r in store.read(flow.QUARANTINE_COMM).collect())
+    assert comm == [(0, "MISSING_CUST_ID"), (88, "FK_MISSING_CUSTOMER"), (4000, "FK_MISSING_CUSTOMER")]
 
 
-def test_dimension_golden(store):
+def test_dimension_rows(store):
     rows = store.read(flow.DIMENSION).orderBy("scd_row_id").collect()
     got = [(r.scd_row_id, r.cust_id, r.eff_start, r.eff_end, r.is_current, r.event_type) for r in rows]
     assert got == [
-        (1, 1001, ts(20, 8), ts(20, 8, 30), False, "INSERT"),
-        (2, 1001, ts(20, 8, 30), ts(21, 9, 30), False, "UPDATE"),
-        (3, 1001, ts(21, 9, 30), None, True, "UPDATE"),
-        (4, 1002, ts(20, 8, 3), ts(20, 8, 5), False, "UPDATE"),
-        (5, 1002, ts(20, 8, 5), None, True, "INSERT"),
-        (6, 1003, ts(21, 10), None, True, "INSERT"),
-        (7, 1006, ts(23, 11), None, True, "INSERT"),
+        (1, 7, march(3, 7), march(4, 11, 45), False, "INSERT"),
+        (2, 7, march(4, 11, 45), None, True, "UPDATE"),
+        (3, 52, march(3, 1), march(3, 6, 15), False, "UPDATE"),
+        (4, 52, march(3, 6, 15), None, True, "INSERT"),
+        (5, 310, march(4, 12), None, True, "INSERT"),
     ]
-    assert rows[0].email == "ann@example.com" and rows[6].first_name == "gus"
+    assert rows[3].email == "ines@example.org" and rows[0].first_name == "tom" and rows[4].source_file == RESENT
 
 
 def test_rerun_changes_nothing(spark, store, feeds):
@@ -126,7 +118,7 @@ def test_rerun_changes_nothing(spark, store, feeds):
 
 def test_reconciliation_balances(store):
     got = {r.feed: (r.bronze_rows, r.silver_rows, r.quarantine_rows, r.balanced) for r in flow.reconciliation(store).collect()}
-    assert got == {"customer": (10, 7, 3, True), "comm": (9, 6, 3, True)}
+    assert got == {"customer": (8, 6, 2, True), "comm": (6, 3, 3, True)}
 
 
 def test_integrity_check_passes_and_catches(spark, store):
@@ -135,21 +127,53 @@ def test_integrity_check_passes_and_catches(spark, store):
     broken = dim.withColumn("is_current", F.lit(True))
     problems = {r.problem for r in scd2.integrity_breaches(broken).collect()}
     assert problems == {"CURRENT_COUNT"}
-    with pytest.raises(flow.DimensionBreach):
-        flow.check_dimension(dim.withColumn("scd_row_id", F.col("scd_row_id") + 1))
+    with pytest.raises(flow.DimensionBreach, match="^2 breaches") as failure:
+        flow.check_dimension(broken)
+    assert "dimension_breaches" in str(failure.value)
+
+
+def breaches(dimension):
+    return sorted((r.problem, r.cust_id, r.scd_row_id) for r in scd2.integrity_breaches(dimension).collect())
+
+
+def test_integrity_judges_chains_by_version_order(store):
+    """Ids with a gap or a repeat leave chains whole; a wrong end breaks one."""
+    dim = store.read(flow.DIMENSION)
+    number = F.col("scd_row_id")
+    assert breaches(dim.withColumn("scd_row_id", F.when(number > 1, number + 1).otherwise(number))) == [("ROW_ID", 310, 6)]
+    assert breaches(dim.withColumn("scd_row_id", F.when(number == 2, 1).otherwise(number))) == [("ROW_ID", 7, 1)] * 2
+    late = F.when(number == 3, F.col("eff_start") + F.expr("INTERVAL 1 HOUR")).otherwise(F.col("eff_end"))
+    assert breaches(dim.withColumn("eff_end", late)) == [("BROKEN_CHAIN", 52, 3)]
+
+
+def test_far_future_event_repeats_no_version(spark):
+    rows = [(1, 1, march(1, 0), None, True), (2, 2, dt.datetime(9000, 1, 5), None, True)]
+    dim = spark.createDataFrame(rows, "scd_row_id long, cust_id int, eff_start timestamp, eff_end timestamp, is_current boolean")
+    spans = scd2.month_snapshots(dim, ["cust_id"]).collect()
+    assert [(r.cust_id, r.first_month, r.last_month) for r in sorted(spans)] == [
+        (1, dt.date(2025, 4, 1), dt.date(9000, 2, 1)), (2, dt.date(9000, 2, 1), dt.date(9000, 2, 1))]
+
+
+def test_replace_after_an_interrupted_write(spark, tmp_path):
+    s = TableStore(spark, str(tmp_path))
+    s.replace("t", spark.range(3))
+    (tmp_path / "t" / "v000002").mkdir()  # what a stopped write leaves behind
+    assert s.read("t").count() == 3
+    s.replace("t", spark.range(5))
+    assert s.read("t").count() == 5
 
 
 def test_preference_history(spark, store):
     hist = scd2.preference_history(store.read(flow.SILVER_COMM))
     cur = {r.cust_id: r.reach_via for r in scd2.current_preference(hist).collect()}
-    assert cur == {1001: "email", 1002: "phone", 1003: "email", 1006: "post"}
+    assert cur == {7: "sms", 52: "post"}
     view = scd2.contact_view(scd2.current_versions(store.read(flow.DIMENSION)), scd2.current_preference(hist))
-    assert view.count() == 4
+    assert view.count() == 3
 
 
 def test_bronze_skips_loaded_files(spark, store, feeds):
     assert flow.load_bronze_customer(store, feeds) == 0
-    assert store.read(flow.BRONZE_CUSTOMER).count() == 10
+    assert store.read(flow.BRONZE_CUSTOMER).count() == 8
 
 
 def test_schema_evolving_append(spark, tmp_path):
@@ -229,7 +253,7 @@ def test_dedup_keeps_latest_ingest(spark):
 def test_file_audit_counts_zero_for_empty_files(spark, feeds):
     out = {r.file_name: (r.rows_loaded, r.distinct_rows) for r in
            cu.file_audit(feeds.inbound_files(), [feeds.customer(), feeds.customer_v2(), feeds.comm()]).collect()}
-    assert out[A] == (2, 2) and out[D] == (5, 5) and out[M] == (9, 9)
+    assert out[MONDAY] == (2, 2) and out[TUESDAY] == (4, 4) and out[CHANNELS] == (6, 6)
 
 
 def test_views_and_sql_preview(spark, store):
@@ -238,7 +262,7 @@ def test_views_and_sql_preview(spark, store):
     made = register_views(store, [flow.BRONZE_CUSTOMER, flow.DIMENSION, "missing_table"], prefix="t_")
     assert made == ["t_" + flow.BRONZE_CUSTOMER, "t_" + flow.DIMENSION]
     rows = preview(spark, "t_" + flow.BRONZE_CUSTOMER, ["cust_id", "source_file"], 3).collect()
-    assert [r.cust_id for r in rows] == [None, "1001", "1001"]
+    assert [r.cust_id for r in rows] == [" 7 ", "310", "310"]
     with pytest.raises(ValueError):
         preview(spark, "t_" + flow.DIMENSION, ["no_such_column"])
 
