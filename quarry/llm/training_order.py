@@ -29,7 +29,7 @@ LENGTH = 2048
 END = 1
 KEY = 2026
 TOKENIZER = "word_bpe_49k.json"
-SHARD_BYTES = 64 << 20
+SHARD_BYTES = 16 << 20
 PER_PARTITION = 1 << 32
 HEADER = np.dtype([("slot", "<u8"), ("tokens", "<u4")])
 
