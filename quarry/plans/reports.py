@@ -4,8 +4,9 @@ The folder holds one Parquet table per input: the delivered feeds
 (`cust_feed`, `cust_feed_v2`, `comm_feed`, `inbound_files`) and the text
 inputs (`book_lines`, `documents`). Functions that publish tables write them
 under a fresh folder of the session's shared storage (see
-`sources.tables.shared_root`) and return what they published; the others
-return a lazy DataFrame that Spark plans and runs when it is read.
+`sources.tables.shared_root`) and return what they published. The others
+return a DataFrame that Spark runs when it is read; reports on the dimension
+first compute its versions into the shared checkpoint folder.
 """
 
 from __future__ import annotations
