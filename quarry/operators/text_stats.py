@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.tokens import first_char, line_pieces, piece_token, split_lines
+from quarry.sources.tables import materialised
 
 VOWELS = ["a", "e", "i", "o", "u"]
 
@@ -151,3 +152,22 @@ def top_words_per_group(tokens: DataFrame, group_col: str, n: int = 3) -> DataFr
     w = Window.partitionBy(group_col).orderBy(F.col("count").desc(), F.col("word").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= n).select(group_col, "rank", "word", "count")
+
+
+def term_weights(lines: DataFrame, names: DataFrame) -> DataFrame:
+    """Per file and distinct word: count, books (files with the word), and weight, its TF-IDF.
+
+    `lines` has source_file and value, `names` the source_file of all files, which count in the
+    IDF even without a word. The weight is the word's share of the file's tokens times
+    ln(files / files with the word).
+    """
+    counts = tokenize_lines(lines, "value", ["source_file"]).groupBy("source_file", F.col("token").alias("word")).agg(
+        F.count(F.lit(1)).alias("count")
+    )
+    counts = materialised(counts)
+    totals = materialised(counts.groupBy("source_file").agg(F.sum("count").alias("tokens")))
+    spread = materialised(counts.groupBy("word").agg(F.count(F.lit(1)).alias("books")))
+    files = names.agg(F.count(F.lit(1)).alias("files"))
+    weight = F.col("count") / F.col("tokens") * F.log(F.col("files") / F.col("books"))
+    joined = counts.join(totals, "source_file").join(spread, "word").crossJoin(F.broadcast(files))
+    return joined.select(F.col("source_file").alias("book"), "word", "count", "books", weight.alias("weight"))

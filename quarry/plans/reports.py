@@ -18,7 +18,7 @@ from quarry.operators import customer as cu
 from quarry.operators import scd2
 from quarry.operators import text_stats as ts
 from quarry.plans import customer_flow as flow
-from quarry.plans import incremental
+from quarry.plans import incremental, named_tables
 from quarry.sources.feeds import FeedTables
 from quarry.sources.tables import TableStore, fresh_root
 
@@ -304,6 +304,14 @@ def customer_history_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return flow.refresh_all(store, feeds(spark, folder)).select(*scd2.DIMENSION_COLUMNS)
 
 
+def named_table_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the customer flow, publish its seven tables by name, and count each from another session."""
+    store = job_store(spark, "named_table_overview")
+    flow.refresh_all(store, feeds(spark, folder))
+    named_tables.publish(store)
+    return named_tables.overview(spark.newSession())
+
+
 def customer_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the customer files batch by batch; the run stops after two batches and is resumed."""
     store = job_store(spark, "customer_incremental_merge")

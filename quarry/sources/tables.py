@@ -1,9 +1,9 @@
 """Parquet tables under one root folder: create, append with new columns, replace.
 
-Each table is a folder of versions (`<root>/<name>/v000001`, ...). Appends add
-files to the newest version; a replace writes a whole new version and only
-then becomes visible, so readers never see half a table and a job may replace
-a table it has just read. Columns are matched by name on append, and a column
+Each table is a folder of versions (`<root>/<name>/v000001`, ...). A replace writes
+a whole new version, an append a new `load-...` folder within the newest one. Both
+become visible only when they are complete, so readers never see half of one, a stopped
+job can simply run again, and a job may replace a table it has just read. Columns are matched by name on append, and a column
 the table lacks is added (older files read it as NULL), which gives schema
 evolution without a transactional table format.
 
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSION_PREFIX = "v"
+LOAD_PREFIX = "load-"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -92,6 +93,13 @@ class TableStore:
         vs = self._versions(name)
         return self._version_path(name, vs[-1]) if vs else None
 
+    def current_folders(self, name: str) -> list[str]:
+        """Folders of the table's newest version: its own and those of the appends that were completed."""
+        path = self.current_path(name)
+        fs = self._fs(path)
+        loads = [st.getPath() for st in fs.listStatus(self._Path(path)) if st.getPath().getName().startswith(LOAD_PREFIX)]
+        return [path, *(str(p.toString()) for p in loads if fs.exists(self._Path(p, "_SUCCESS")))]
+
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
@@ -101,7 +109,7 @@ class TableStore:
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name!r} does not exist under {self.root}")
-        return self.spark.read.option("mergeSchema", "true").parquet(path)
+        return self.spark.read.option("mergeSchema", "true").parquet(*self.current_folders(name))
 
     def schema(self, name: str) -> T.StructType:
         return self.read(name).schema
@@ -128,7 +136,7 @@ class TableStore:
             self.replace(name, df)
             return
         aligned = align_to(df, self.schema(name))
-        aligned.write.mode("append").parquet(path)
+        aligned.write.mode("errorifexists").parquet(f"{path}/{LOAD_PREFIX}{uuid.uuid4().hex}")
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Write `df` as the new content of the table, schema included."""
@@ -137,6 +145,7 @@ class TableStore:
     def overwrite_partitions(self, name: str, df: DataFrame, partition_cols: str | list[str]) -> None:
         """Replace only the partitions (of `partition_cols`) that `df` holds, in the current version."""
         cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
+        df = df.hint("rebalance", *cols)  # few files a partition, several where one is large
         path = self.current_path(name)
         if path is None:
             df.write.partitionBy(*cols).mode("errorifexists").parquet(self._next_path(name))
