@@ -3,12 +3,14 @@
 Every vector keeps a short list of its nearest neighbours. The first lists come from random
 cuts of the space into small cells. Then the neighbours of each vector are compared with one
 another, since neighbours of a neighbour are likely neighbours, and the lists take in what is
-nearer, until hardly any neighbour at or above the threshold is new. Neighbours at or above the threshold connect vectors to groups.
-
-A list that is full of such neighbours is saturated: there may be more. It is therefore enlarged
-to the whole group: within every group all vectors are compared exactly, in double precision and in
-shares of bounded size, and every link is counted. A sample of vectors is then compared with all
-others; while it shows a recall below the target, further cuts and descents are made.
+nearer, until hardly any neighbour at or above the threshold is new.
+
+A list that is full of such neighbours is saturated: there may be more. Groups are therefore not
+made from the lists: whenever vectors are compared, all pairs at or above the threshold connect
+them, whether or not the lists have room, and one connection a vector is enough to keep that.
+Within every group all vectors are then compared exactly, in double precision and in shares of
+bounded size, and every link is counted. A sample of vectors is compared with all others; while
+it shows a recall below the target, further cuts and descents are made.
 """
 
 from __future__ import annotations
@@ -29,9 +31,11 @@ CUTS = 12
 CELL = 64
 AUDIT = 200
 RECALL = 0.999
-ROUNDS = 5
+ROUNDS = 20
 DESCENTS = 5
-LISTS = "key long, near array<struct<sim: double, key: long>>"
+#: Far above the rounding errors of a cosine; pairs this near to the threshold are left to the exact comparison.
+MARGIN = 1e-9
+LISTS = "key long, near array<struct<sim: double, key: long>>, roots array<long>"
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -48,13 +52,13 @@ def _groups(table: pa.Table, column: str) -> Iterator[slice]:
     return (slice(a, b) for a, b in zip(turns, turns[1:]))
 
 
-def _nearest(size: int, group: str):
-    """The `size` nearest members of its group for each vector."""
+def _nearest(size: int, group: str, threshold: float):
+    """The `size` nearest members of its group for each vector, and the first member that links connect it with."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, group):
             key, vectors = table.column("key").to_numpy(), table.column("vector").combine_chunks()
-            nodes, near, sims, counts = [], [], [], []
+            nodes, near, sims, counts, first_linked = [], [], [], [], []
             for part in _groups(table, group):
                 own, first = np.unique(key[part], return_index=True)
                 if len(own) < 2:
@@ -68,21 +72,27 @@ def _nearest(size: int, group: str):
                 near.append(own[best].ravel())
                 sims.append(np.take_along_axis(likeness, best, axis=1).ravel().round(6))
                 counts.append(np.full(len(own), count))
+                first_linked.append(own[roots(len(own), *np.nonzero(likeness >= threshold - MARGIN))])
             if nodes:
+                node, root = np.concatenate(nodes), np.concatenate(first_linked)
+                linked = root != node
+                root_ends = np.concatenate(([0], np.cumsum(linked))).astype(np.int32)
                 ends = np.concatenate(([0], np.cumsum(np.concatenate(counts)))).astype(np.int32)
                 pairs = pa.StructArray.from_arrays(
                     [pa.array(np.concatenate(sims)), pa.array(np.concatenate(near))], ["sim", "key"]
                 )
                 lists = pa.ListArray.from_arrays(pa.array(ends), pairs)
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(nodes)), lists], ["key", "near"])
+                connected = pa.ListArray.from_arrays(pa.array(root_ends), pa.array(root[linked]))
+                yield pa.RecordBatch.from_arrays([pa.array(node), lists, connected], ["key", "near", "roots"])
 
     return run
 
 
 def _merged(lists: DataFrame, size: int) -> DataFrame:
-    """One list per vector with the nearest of all its lists."""
+    """One list per vector with the nearest of all its lists, and all its roots."""
     every = F.array_distinct(F.flatten(F.collect_list("near")))
-    return lists.groupBy("key").agg(F.slice(F.sort_array(every, asc=False), 1, size).alias("near"))
+    connected = F.array_distinct(F.flatten(F.collect_list("roots")))
+    return lists.groupBy("key").agg(F.slice(F.sort_array(every, asc=False), 1, size).alias("near"), connected.alias("roots"))
 
 
 def _cells(vectors: DataFrame, first_cut: int, cuts: int) -> DataFrame:
@@ -115,7 +125,7 @@ def _cells(vectors: DataFrame, first_cut: int, cuts: int) -> DataFrame:
     return coded.join(stored(filled, "cell-sizes"), "cell").withColumn("cell", F.xxhash64("cell", part))
 
 
-def _descended(lists: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
+def _descended(lists: DataFrame, vectors: DataFrame, size: int, threshold: float) -> DataFrame:
     """Lists after comparing, around every vector, its neighbours and those whose neighbour it is."""
     pairs = lists.select("key", F.explode("near.key").alias("other"))
     around = pairs.select(F.col("key").alias("centre"), F.col("other").alias("key"))
@@ -123,12 +133,13 @@ def _descended(lists: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
     parts = around.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / (4 * CELL)).alias("parts"))
     part = F.pmod(F.xxhash64("key", "centre"), F.col("parts"))
     met = around.join(stored(parts, "centres"), "centre").withColumn("centre", F.xxhash64("centre", part)).drop("parts")
-    found = _near_within(met.join(vectors.select("key", "vector"), "key"), "centre", size)
+    found = _near_within(met.join(vectors.select("key", "vector"), "key"), "centre", size, threshold)
     return _merged(lists.unionByName(found), size)
 
 
-def _near_within(rows: DataFrame, group: str, size: int) -> DataFrame:
-    return rows.select("key", "vector", group).repartition(group).sortWithinPartitions(group).mapInArrow(_nearest(size, group), LISTS)
+def _near_within(rows: DataFrame, group: str, size: int, threshold: float) -> DataFrame:
+    rows = rows.select("key", "vector", group).repartition(group).sortWithinPartitions(group)
+    return rows.mapInArrow(_nearest(size, group, threshold), LISTS)
 
 
 def _exact_links(threshold: float):
@@ -158,9 +169,9 @@ def _close(lists: DataFrame, threshold: float) -> int:
 
 
 def _counted(lists: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """(key, links, root) for all links within the groups that the lists connect."""
-    near = lists.select(F.col("key").alias("a"), F.explode("near").alias("near")).where(F.col("near.sim") >= threshold - 1e-5)
-    groups = components(near.select("a", F.col("near.key").alias("b"))).withColumnRenamed("node", "key")
+    """(key, links, root) for all links within the groups that the roots connect."""
+    connected = lists.select(F.col("key").alias("a"), F.explode("roots").alias("b"))
+    groups = components(connected).withColumnRenamed("node", "key")
     members = stored(groups.join(vectors.select("key", "copies"), "key"), "members")
     shares = shared_out(members, "component", "key", F.lit(1), 512)
     rows = shares.join(vectors.select("key", "vector"), "key").select("key", "copies", "vector", "share", "block", "across")
@@ -181,7 +192,7 @@ def _audited(exact: DataFrame, vectors: DataFrame, threshold: float, sample: int
                 at, of = np.flatnonzero(field == own), np.flatnonzero(fields == own)
                 likeness = _matrix(pa.array([rows[i] for i in of])) @ _matrix(batch.column("vector").take(pa.array(at))).T
                 same = np.array([keys[i] for i in of])[:, None] == batch.column("key").to_numpy()[at]
-                total[of] += ((likeness >= threshold) & ~same) @ copies[at]
+                total[of] += ((likeness >= threshold + MARGIN) & ~same) @ copies[at]
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(total)], ["key", "true"])
 
     true = vectors.select("key", "field", "vector", "copies").mapInArrow(run, "key long, true long").groupBy("key").agg(F.sum("true").alias("true"))
@@ -224,16 +235,18 @@ def near_vectors(
     lists = embeddings.sparkSession.createDataFrame([], LISTS)
     for round_ in range(ROUNDS):
         cells = _cells(vectors, round_ * CUTS, CUTS)
-        lists = stored(_merged(lists.unionByName(_near_within(cells, "cell", size)), size), "lists")
+        lists = stored(_merged(lists.unionByName(_near_within(cells, "cell", size, threshold)), size), "lists")
         close = _close(lists, threshold)
         for _ in range(DESCENTS):
-            lists, before = stored(_descended(lists, vectors, size), "lists"), close
+            lists, before = stored(_descended(lists, vectors, size, threshold), "lists"), close
             close = _close(lists, threshold)
             if close <= before * 1.001:
                 break
         exact = _counted(lists, vectors, threshold)
         if _audited(exact, vectors, threshold, AUDIT) >= recall:
             break
+    else:
+        raise RuntimeError(f"after {ROUNDS} rounds of cuts the sample still shows a recall below {recall}")
 
     links = exact.groupBy("key").agg(F.sum("links").alias("links"))
     classes = components(exact.select(F.col("key").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "key")

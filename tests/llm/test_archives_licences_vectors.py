@@ -77,3 +77,16 @@ def test_near_vectors_equal_brute_force(spark):
         root = np.minimum(root, np.where(linked, root[None, :], 10**6).min(axis=1))
     assert {(r.vec_id, r.component_id) for r in got if r.vec_id < 1000} == set(zip([i for i, _, _ in good], root.tolist()))
     assert near_vectors.near_vectors(frame.where("false")).count() == 0
+
+
+def test_near_vectors_link_tight_groups_with_one_another(spark):
+    """Two groups of 20, each nearer to its own members than to the other group, which is above the threshold too."""
+    rnd = np.random.default_rng(3)
+    centres = np.eye(32)[0] + np.outer([0.16, -0.16], np.eye(32)[1])
+    vectors = np.repeat(centres, 20, axis=0) + 0.005 * rnd.standard_normal((40, 32))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    across = unit[:20] @ unit[20:].T
+    assert 0.93 < across.min() and across.max() < (unit[:20] @ unit[:20].T).min()
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = near_vectors.near_vectors(frame).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(39, 0)}
