@@ -9,12 +9,18 @@ A list that is full of such neighbours is saturated: there may be more. Groups a
 made from the lists: whenever vectors are compared, all pairs at or above the threshold connect
 them, whether or not the lists have room, and one connection a vector is enough to keep that.
 Within every group all vectors are then compared exactly, in double precision and in shares of
-bounded size, and every link is counted. A sample of vectors is compared with all others; while
-it shows a recall below the target, further cuts and descents are made.
+bounded size, and every link is counted.
+
+The more vectors there are, the more planes a cut has and the less likely two neighbours share a
+cell, so the number of cuts grows with the planes. A sample of vectors is compared with all others;
+while it shows a recall below the target, further cuts and descents are made. Every sampled vector
+counts the same, and the sample grows until it holds enough vectors with few links, so that a large
+group cannot hide what small ones miss.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,6 +36,7 @@ NEIGHBOURS = 8
 CUTS = 12
 CELL = 64
 AUDIT = 200
+MOST_ASKED = 12_800
 RECALL = 0.999
 ROUNDS = 20
 DESCENTS = 5
@@ -95,7 +102,21 @@ def _merged(lists: DataFrame, size: int) -> DataFrame:
     return lists.groupBy("key").agg(F.slice(F.sort_array(every, asc=False), 1, size).alias("near"), connected.alias("roots"))
 
 
-def _cells(vectors: DataFrame, first_cut: int, cuts: int) -> DataFrame:
+def cuts_needed(planes: int, threshold: float, recall: float) -> int:
+    """Number of cuts by so many planes after which two vectors at the threshold have shared a cell with probability `recall`."""
+    together = (1 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi) ** planes
+    return CUTS if together >= 1 else max(CUTS, math.ceil(math.log(1 - min(recall, 1 - 1e-6)) / math.log1p(-together)))
+
+
+def _sized(vectors: DataFrame) -> DataFrame:
+    """`vectors` with the size of each and the number of planes (bits) that cut its field into small cells."""
+    fields = vectors.groupBy("field").agg(
+        F.greatest(F.lit(0), F.ceil(F.log2(F.count(F.lit(1)) / CELL))).cast("int").alias("bits")
+    )
+    return vectors.join(stored(fields, "fields"), "field").select("key", "field", "vector", F.size("vector").alias("size"), "bits")
+
+
+def _cells(sized: DataFrame, first_cut: int, cuts: int) -> DataFrame:
     """Each vector once per cut, with the cell that random planes put it in; full cells are divided at random."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,18 +132,15 @@ def _cells(vectors: DataFrame, first_cut: int, cuts: int) -> DataFrame:
                     above = _matrix(vectors.take(pa.array(at))) @ planes > 0
                     above &= np.arange(40) < bits[at, None]
                     code[at] = above @ (1 << np.arange(40))
-                columns = [batch.column("key"), batch.column("field"), vectors, pa.array(code), pa.array(np.full(len(size), cut))]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "field", "vector", "code", "cut"])
+                columns = [batch.column("key"), batch.column("field"), pa.array(code), pa.array(np.full(len(size), cut))]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "field", "code", "cut"])
 
-    fields = vectors.groupBy("field").agg(
-        F.greatest(F.lit(0), F.ceil(F.log2(F.count(F.lit(1)) / CELL))).cast("int").alias("bits")
-    )
-    sized = vectors.join(stored(fields, "fields"), "field").select("key", "field", "vector", F.size("vector").alias("size"), "bits")
-    coded = sized.mapInArrow(run, "key long, field long, vector array<double>, code long, cut long")
-    coded = stored(coded.withColumn("cell", F.xxhash64("field", "cut", "code")).select("key", "vector", "cell"), "cells")
+    coded = sized.mapInArrow(run, "key long, field long, code long, cut long")
+    coded = stored(coded.select("key", F.xxhash64("field", "cut", "code").alias("cell")), "cells")
     filled = coded.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / (4 * CELL)).alias("parts"))
     part = F.pmod(F.xxhash64("key", "cell"), F.col("parts"))
-    return coded.join(stored(filled, "cell-sizes"), "cell").withColumn("cell", F.xxhash64("cell", part))
+    placed = coded.join(stored(filled, "cell-sizes"), "cell").select("key", F.xxhash64("cell", part).alias("cell"))
+    return placed.join(sized.select("key", "vector"), "key")
 
 
 def _descended(lists: DataFrame, vectors: DataFrame, size: int, threshold: float) -> DataFrame:
@@ -163,9 +181,11 @@ def _exact_links(threshold: float):
     return run
 
 
-def _close(lists: DataFrame, threshold: float) -> int:
-    """Number of neighbours at or above the threshold in all lists."""
-    return lists.agg(F.sum(F.size(F.filter("near", lambda near: near["sim"] >= threshold)))).first()[0] or 0
+def _close(lists: DataFrame, size: int, threshold: float) -> tuple[int, int]:
+    """Number of neighbours at or above the threshold in lists with room for more, and number of lists without."""
+    close = F.size(F.filter("near", lambda near: near["sim"] >= threshold))
+    row = lists.agg(F.sum(F.when(close < size, close)), F.count_if(close >= size)).first()
+    return row[0] or 0, row[1]
 
 
 def _counted(lists: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
@@ -179,26 +199,49 @@ def _counted(lists: DataFrame, vectors: DataFrame, threshold: float) -> DataFram
     return stored(exact, "exact")
 
 
-def _audited(exact: DataFrame, vectors: DataFrame, threshold: float, sample: int) -> float:
-    """Share of the links of `sample` vectors that were found; the sample is compared with all vectors."""
-    asked = vectors.orderBy(F.xxhash64("key", F.lit("audit"))).limit(sample).select("key", "field", "vector").toArrow()
-    keys, fields, rows = asked.column("key").to_pylist(), asked.column("field").to_numpy(), asked.column("vector").to_pylist()
+def _true_links(vectors: DataFrame, threshold: float, asked: int) -> DataFrame:
+    """(key, others, true) for `asked` vectors: linked vectors and links, from a comparison with all vectors."""
+    sample = vectors.orderBy(F.xxhash64("key", F.lit("audit"))).limit(asked).select("key", "field", "vector").toArrow()
+    fields, own_keys = sample.column("field").to_numpy(), sample.column("key").to_numpy()
+    by_field = {}
+    for field in np.unique(fields):
+        at = np.flatnonzero(fields == field)
+        by_field[field] = own_keys[at], _matrix(sample.column("vector").take(pa.array(at)))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            field, copies = batch.column("field").to_numpy(), batch.column("copies").to_numpy()
-            total = np.zeros(len(keys), np.int64)
-            for own in np.intersect1d(field, fields):
-                at, of = np.flatnonzero(field == own), np.flatnonzero(fields == own)
-                likeness = _matrix(pa.array([rows[i] for i in of])) @ _matrix(batch.column("vector").take(pa.array(at))).T
-                same = np.array([keys[i] for i in of])[:, None] == batch.column("key").to_numpy()[at]
-                total[of] += ((likeness >= threshold + MARGIN) & ~same) @ copies[at]
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(total)], ["key", "true"])
-
-    true = vectors.select("key", "field", "vector", "copies").mapInArrow(run, "key long, true long").groupBy("key").agg(F.sum("true").alias("true"))
+            field, key, copies = (batch.column(n).to_numpy() for n in ("field", "key", "copies"))
+            for own in np.unique(field):
+                if own not in by_field:
+                    continue
+                at, (keys, rows) = np.flatnonzero(field == own), by_field[own]
+                others = _matrix(batch.column("vector").take(pa.array(at))).T
+                for start in range(0, len(keys), 256):
+                    part = keys[start : start + 256]
+                    linked = (rows[start : start + 256] @ others >= threshold + MARGIN) & (part[:, None] != key[at])
+                    columns = [part, linked.sum(axis=1), linked @ copies[at]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "others", "true"])
+
+    true = vectors.select("key", "field", "vector", "copies").mapInArrow(run, "key long, others long, true long")
+    return true.groupBy("key").agg(F.sum("others").alias("others"), F.sum("true").alias("true")).where("others > 0")
+
+
+def _sample(vectors: DataFrame, threshold: float, size: int) -> DataFrame:
+    """True links of a sample with AUDIT vectors that link with fewer than `size` others, if so many turn up."""
+    asked, total = AUDIT, vectors.count()
+    while True:
+        found = stored(_true_links(vectors, threshold, asked), "audit")
+        if found.where(F.col("others") < size).count() >= AUDIT or asked >= min(total, MOST_ASKED):
+            return found
+        asked *= 4
+
+
+def recall_of(exact: DataFrame, sample: DataFrame, size: int) -> float:
+    """Mean share of its true links that a vector of `sample` has in `exact`: of all, or of those with few links if less."""
     found = exact.groupBy("key").agg(F.sum("links").alias("links"))
-    sums = true.join(found, "key", "left").agg(F.sum("true"), F.sum(F.least("true", F.coalesce("links", F.lit(0))))).first()
-    return sums[1] / sums[0] if sums[0] else 1.0
+    share = F.least("true", F.coalesce("links", F.lit(0))) / F.col("true")
+    means = sample.join(found, "key", "left").agg(F.avg(share), F.avg(F.when(F.col("others") < size, share))).first()
+    return min((mean for mean in means if mean is not None), default=1.0)
 
 
 def usable(vector: Column) -> Column:
@@ -232,18 +275,21 @@ def near_vectors(
         )
     )
     vectors = stored(vectors, "vectors")
+    sized, sample = stored(_sized(vectors), "sized"), _sample(vectors, threshold, size)
+    cuts = cuts_needed(sized.agg(F.max("bits")).first()[0] or 0, threshold, recall)
     lists = embeddings.sparkSession.createDataFrame([], LISTS)
     for round_ in range(ROUNDS):
-        cells = _cells(vectors, round_ * CUTS, CUTS)
-        lists = stored(_merged(lists.unionByName(_near_within(cells, "cell", size, threshold)), size), "lists")
-        close = _close(lists, threshold)
+        for first_cut in range(round_ * cuts, (round_ + 1) * cuts, CUTS):
+            cells = _cells(sized, first_cut, min(CUTS, (round_ + 1) * cuts - first_cut))
+            lists = stored(_merged(lists.unionByName(_near_within(cells, "cell", size, threshold)), size), "lists")
+        close = _close(lists, size, threshold)
         for _ in range(DESCENTS):
             lists, before = stored(_descended(lists, vectors, size, threshold), "lists"), close
-            close = _close(lists, threshold)
-            if close <= before * 1.001:
+            close = _close(lists, size, threshold)
+            if all(abs(now - then) <= then * 0.001 for now, then in zip(close, before)):
                 break
         exact = _counted(lists, vectors, threshold)
-        if _audited(exact, vectors, threshold, AUDIT) >= recall:
+        if recall_of(exact, sample, size) >= recall:
             break
     else:
         raise RuntimeError(f"after {ROUNDS} rounds of cuts the sample still shows a recall below {recall}")

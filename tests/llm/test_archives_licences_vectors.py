@@ -90,3 +90,13 @@ def test_near_vectors_link_tight_groups_with_one_another(spark):
     frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
     got = near_vectors.near_vectors(frame).collect()
     assert {(r.n_links, r.component_id) for r in got} == {(39, 0)}
+
+
+def test_recall_of_small_groups_is_not_hidden_by_a_large_one(spark):
+    """One vector of a large group with all its links, and ten of pairs, half of which were missed."""
+    sample = spark.createDataFrame([(0, 100_000, 100_000), *[(i, 1, 1) for i in range(1, 11)]], "key long, others long, true long")
+    exact = spark.createDataFrame([(0, 100_000, 0), *[(i, 1, i) for i in range(1, 6)]], "key long, links long, root long")
+    assert near_vectors.recall_of(exact, sample, 8) == 0.5
+    for planes in (0, 4, 11, 14, 18):
+        together = (1 - np.arccos(0.93) / np.pi) ** planes
+        assert 1 - (1 - together) ** near_vectors.cuts_needed(planes, 0.93, 0.999) >= 0.999
