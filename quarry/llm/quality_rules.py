@@ -1,20 +1,27 @@
 """Quality rules whose cutoffs keep false rejection limited, chosen on labelled documents.
 
 Each rule rejects a text when a ratio (such as symbols per word) is above a cutoff. For every
-language, labelled documents tell how many good ones a cutoff would reject. A cutoff is allowed
-only if the exact binomial test rules out a false-rejection rate above the limit; the limit is
-shared among the rules and the error probability among rules and languages, so that all
-guarantees hold together. Cutoffs are tested from the loosest on (their rejections only grow), so
-trying several costs nothing. Among the allowed ones, the cutoff with the largest surplus of bad
-over good documents is taken, and none if there is no surplus.
-
-Everything is DataFrame code.
+language the cutoffs of all rules are lowered together along one chain, a step of one rule at a
+time, so that the rejected texts only grow. Labelled documents tell how many good ones all rules
+together reject at each place of the chain. A place is allowed only if the exact binomial test
+rules out a false-rejection rate above the limit. Since rejections only grow, trying many places
+costs nothing, and only the languages share the error probability. Among the allowed places, the
+one with the largest surplus of bad over good documents is taken, and none if there is no surplus.
+
+The test holds only if the chain does not know the good documents that it is tested on. Each step
+is therefore chosen by the language's bad documents and by those of other languages or without a
+label: it takes the most bad ones for all that it rejects.
+
+Texts are measured and judged by DataFrame code. The chains are worked out from a table of counts,
+whose size depends on the number of languages and steps and not on the number of documents.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,42 +118,65 @@ def binomial_tail(x: Column, n: Column, rate: float) -> Column:
     return F.when(x < n * rate, summed).otherwise(1.0)
 
 
+def chain(above: np.ndarray, bad: np.ndarray, guide: np.ndarray) -> Iterator[np.ndarray]:
+    """Places of a chain of ever lower cutoffs, each as the number of the step of every rule (len(STEPS): no cutoff).
+
+    Row i of `above` has the number of steps below each ratio; `bad` and `guide` count the bad
+    documents and all that may guide the choice with these ratios.
+    """
+    at = np.full(above.shape[1], len(STEPS))
+    left = np.ones(len(above), bool)
+    while True:
+        best = None
+        for rule in range(len(at)):
+            for step in range(at[rule]):
+                taken = left & (above[:, rule] > step)
+                gain, cost = int(bad[taken].sum()), int(guide[taken].sum())
+                if gain and (best is None or (gain / cost, -cost, step) > best[0]):
+                    best = (gain / cost, -cost, step), rule, taken
+        if best is None:
+            return
+        (_, _, step), rule, taken = best
+        at[rule] = step
+        left &= ~taken
+        yield at.copy()
+
+
 def cutoffs(labelled: DataFrame, limit: float = LIMIT, error: float = ERROR) -> DataFrame:
     """One row per language with at least one cutoff: lang and a map from rule to cutoff.
 
-    `labelled` has lang, quality (1 good, 0 bad, else ignored) and the columns of `measured`. With
+    `labelled` has lang, quality (1 good, 0 bad, else unknown) and the columns of `measured`. With
     probability 1 - `error`, no language has more than `limit` of its good documents rejected.
     """
-    judged = labelled.where("NOT base_failed AND quality IN (0, 1)")
-    ratios = F.explode(F.create_map(*[x for name, ratio in RULES.items() for x in (F.lit(name), F.expr(ratio))]))
+    spark = labelled.sparkSession
     steps = F.array(*[F.lit(step) for step in STEPS])
-    passed = judged.select("lang", "quality", ratios.alias("rule", "ratio")).select(
-        "lang", "rule", "quality", F.size(F.filter(steps, lambda step: step < F.col("ratio"))).alias("above")
-    )
-    # A row for every number of steps that a ratio can be above, so that each step gets its counts.
-    counts = passed.groupBy("lang", "rule").agg(
-        F.count_if(F.col("quality") == 1).alias("n_good"),
-        *[F.count_if((F.col("quality") == q) & (F.col("above") > k)).alias(f"r{q}_{k}") for q in (0, 1) for k in range(len(STEPS))],
-    )
-    tests = counts.select(
-        "lang",
-        "rule",
-        "n_good",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(step).alias("cutoff"), F.col(f"r1_{k}").alias("good"), F.col(f"r0_{k}").alias("bad"))
-                    for k, step in enumerate(STEPS)
-                ]
-            )
-        ),
-    )
-    strata = F.count_distinct(F.coalesce("lang", F.lit(""))).alias("strata")
-    tests = tests.crossJoin(judged.agg(strata))  # one row
-    chance = binomial_tail(F.col("good"), F.col("n_good"), limit / len(RULES))
-    allowed = tests.where((chance <= error / len(RULES) / F.col("strata")) & (F.col("bad") > F.col("good")))
-    best = allowed.groupBy("lang", "rule").agg(F.max(F.struct(F.col("bad") - F.col("good"), "cutoff")).alias("best"))
-    return best.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("rule", "best.cutoff"))).alias("cutoffs"))
+    ratios = labelled.where("NOT base_failed").select("lang", "quality", *[F.expr(ratio).alias(name) for name, ratio in RULES.items()])
+    above = [F.size(F.filter(steps, lambda step: step < F.col(name))).alias(name) for name in RULES]
+    counts = ratios.select("lang", "quality", *above).groupBy("lang", *RULES)
+    # at most (len(STEPS) + 1) ** len(RULES) rows per language
+    rows = counts.agg(
+        F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad"), F.count(F.lit(1)).alias("n")
+    ).collect()
+    cells = np.array([[row[name] for name in RULES] for row in rows], np.int64).reshape(len(rows), len(RULES))
+    good, bad, every = (np.array([row[name] for row in rows], np.int64) for name in ("good", "bad", "n"))
+    cells, cell = np.unique(cells, axis=0, return_inverse=True)
+    cell = cell.reshape(-1)
+    total = np.bincount(cell, every, len(cells))
+
+    places = []
+    languages = {row["lang"] for i, row in enumerate(rows) if good[i] + bad[i]}
+    for lang in languages:
+        own = np.array([row["lang"] == lang for row in rows])
+        own_good, own_bad = (np.bincount(cell[own], n[own], len(cells)) for n in (good, bad))
+        for place in chain(cells, own_bad, total - own_good):
+            hit = (cells > place).any(axis=1)
+            chosen = {name: STEPS[step] for name, step in zip(RULES, place) if step < len(STEPS)}
+            places.append((lang, int(own_good.sum()), int(own_good[hit].sum()), int(own_bad[hit].sum()), chosen))
+    tests = spark.createDataFrame(places, "lang string, n_good long, good long, bad long, cutoffs map<string, double>")
+    chance = binomial_tail(F.col("good"), F.col("n_good"), limit)
+    allowed = tests.where((chance <= error / max(1, len(languages))) & (F.col("bad") > F.col("good")))
+    surplus = F.struct(F.col("bad") - F.col("good"), -F.col("good"))
+    return allowed.groupBy("lang").agg(F.max_by("cutoffs", surplus).alias("cutoffs"))
 
 
 def judged(measures: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -165,9 +195,12 @@ def judged(measures: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def fit_cutoffs(measures: DataFrame, labels: DataFrame, **settings) -> DataFrame:
-    """Cutoffs from `measures` (doc_id, lang and the columns of `measured`) and `labels` (doc_id, quality), stored."""
+    """Cutoffs from `measures` (doc_id, lang and the columns of `measured`) and `labels` (doc_id, quality), stored.
+
+    Documents without a label help to choose the order in which cutoffs are lowered.
+    """
     labels = labels.select("doc_id", "quality").where("quality IS NOT NULL").distinct()
-    return stored(cutoffs(measures.join(labels, "doc_id"), **settings), "cutoffs")
+    return stored(cutoffs(measures.join(labels, "doc_id", "left"), **settings), "cutoffs")
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, **settings) -> DataFrame:

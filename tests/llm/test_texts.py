@@ -96,6 +96,20 @@ def test_cutoffs_keep_false_rejection_limited(spark):
     assert list(tail.first()) == pytest.approx(want, rel=1e-9)
 
 
+def test_a_hundred_good_labels_allow_cutoffs(spark):
+    """100 good texts in each of four languages; bad ones have symbols, repeated lines, or long words."""
+    rows = spark.range(800).selectExpr(
+        "concat('l', id % 4) AS lang", "if(id < 400, 1, 0) AS quality", "100L AS n_words", "if(id >= 400 AND id % 3 = 0, 1500L, 500L) AS word_chars",
+        "if(id >= 400 AND id % 3 = 1, 60L, 0L) AS n_symbols", "if(id >= 400 AND id % 3 = 2, 5L, 0L) AS n_dup_lines",
+        "0L AS n_repeat_words", "10L AS n_lines", "0L AS n_marks", "false AS base_failed",
+    )
+    chosen = quality_rules.cutoffs(rows)
+    assert {r.lang: set(r.cutoffs) for r in chosen.collect()} == {f"l{i}": {"symbols", "dup_lines", "word_length"} for i in range(4)}
+    kept = quality_rules.judged(rows, chosen).where("kept")
+    assert kept.count() == kept.where("quality = 1").count() == 400
+    assert quality_rules.cutoffs(rows.where("quality = 0")).count() == 0
+
+
 def test_mixture_follows_its_weights(spark, docs):
     for shares in ({0: 500, 1: 300, 2: 200}, {0: 1, 1: 1, 2: 7, 3: 4}):
         period, at = sum(shares.values()), mixing.period_slots(shares)
