@@ -41,8 +41,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents as pieces of training sequences, with their token ids."""
-    return packing.packed_documents(docs)
+    """All documents as pieces of training sequences, with their token ids, in the order of the stored mixture."""
+    return packing.packed_documents(mixing.in_written_order(docs))
 
 
 STAGES = [

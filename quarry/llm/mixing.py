@@ -165,3 +165,15 @@ def in_mixed_order(docs: DataFrame, **settings) -> DataFrame:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = mixed.repartitionByRange(parts, "mix_position").sortWithinPartitions("mix_position")
     return ordered.select(*[F.col(f"`{name}`") for name in docs.columns])
+
+
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """The rows of `docs`, just read from Parquet files, in the order in which they were written.
+
+    Spark reads large files first and joins small ones, so the order of a stored mixture has to be
+    restored from the files' names and the rows' places in them.
+    """
+    columns = [F.col(f"`{name}`") for name in docs.columns]
+    placed = docs.select(F.struct(*columns).alias("row"), F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("place"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return placed.repartitionByRange(parts, "file", "place").sortWithinPartitions("file", "place").select("row.*")

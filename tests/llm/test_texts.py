@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quarry.llm import language, line_quality, mixing, packing, quality_rules, similar_texts, training_order
 from quarry.llm.encoding import WordEncoder
 
@@ -127,6 +128,17 @@ def test_mixture_follows_its_weights(spark, docs):
     assert mixing.mixed_sources(empty(docs)).count() == 0
 
 
+def test_stored_mixture_is_packed_in_its_order(spark, tmp_path):
+    """The last files are the largest, which Spark reads first."""
+    rows = spark.range(400).selectExpr("id AS doc_id", "array_join(transform(sequence(0, id * 5), x -> hash(id, x)), ' ') AS text")
+    rows.repartitionByRange(8, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/mixture")
+    read = spark.read.parquet(f"{tmp_path}/mixture")
+    assert [r.doc_id for r in mixing.in_written_order(read).collect()] == list(range(400))
+    pieces = corpus_pipeline.pack(spark, read, "").select("doc_id", "sequence_id").collect()
+    parts = [part for _, part in sorted({(r.doc_id, r.sequence_id >> 33) for r in pieces})]
+    assert len(parts) == 400 and parts == sorted(parts) and len(set(parts)) > 1
+
+
 def test_encoder_equals_tokenizer():
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
     odd = ["It's ΑΣ İx x\x85y <|endoftext|> a<|startoftext|>b, <|ENDOFTEXT|>", "don't. Don'T! é, é. 12a3: ½ ǅ", None, "", *texts()]
