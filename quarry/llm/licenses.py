@@ -96,6 +96,7 @@ def file_licences(files: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     folders = files.select(folder.alias("folder")).where("folder IS NOT NULL").distinct()
     parts = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
+    above = F.array_union(F.array(F.lit("")), above)  # the top of a tree of relative paths
     climbing = folders.select("folder", F.explode(above).alias("above"))
     nearest = (
         climbing.join(stored(stating, "licence-folders"), "above")

@@ -56,6 +56,14 @@ def test_licences_from_lines_and_directories(spark):
     assert licenses.file_licences(table.where("false")).count() == 0
 
 
+def test_licence_at_the_top_reaches_all_folders(spark):
+    files = [("LICENSE", "Released under the MIT License."), ("a.txt", "a"), ("src/b.txt", "b"), ("src/deep/c.txt", "c")]
+    got = licenses.file_licences(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r.path: (r.licence, r.licence_from) for r in got} == {
+        "LICENSE": ("MIT", "LICENSE"), "a.txt": ("MIT", ""), "src/b.txt": ("MIT", ""), "src/deep/c.txt": ("MIT", ""),
+    }
+
+
 def test_near_vectors_equal_brute_force(spark):
     rnd = np.random.default_rng(9)
     rows = [rnd.standard_normal(16) for _ in range(300)]
