@@ -1,8 +1,10 @@
 """Licences of files: from their own words, or from the nearest directory that states one.
 
-Lines that speak of a licence, a copyright or a permission are compared with known statements by
-the cosine of their TF-IDF vectors. The best template at or above the threshold is the file's own
-licence. A file without one takes that of a licence file (LICENSE, COPYING, NOTICE and the like)
+An SPDX identifier names the licence by itself. Otherwise the parts of a text that speak of a
+licence, a copyright or a permission are compared with known statements, standard headers and whole
+licence texts by the cosine of their TF-IDF vectors: every such line, every such paragraph, these
+paragraphs together, and the whole text of a licence file. The best template at or above the
+threshold is the file's own licence. A file without one takes that of a licence file (LICENSE, COPYING, NOTICE and the like)
 in its directory or in the nearest directory above.
 
 Everything is DataFrame code; the templates are the only table that is broadcast.
@@ -10,6 +12,8 @@ Everything is DataFrame code; the templates are the only table that is broadcast
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,10 +36,50 @@ TEMPLATES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC0-1.0": ["CC0 1.0 Universal public domain dedication", "Dedicated to the public domain under CC0 1.0"],
 }
-SPEAKS = r"(?i)licen[cs]|copyright|public domain|permission is|creative commons|spdx"
+_GNU = (
+    "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as published by "
+    "the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+)
+#: Standard headers of source files by SPDX identifier.
+HEADERS = {
+    "Apache-2.0": [
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with '
+        "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
+    ],
+    "GPL-2.0": [_GNU.format("program", "General Public", "2")],
+    "GPL-3.0": [_GNU.format("program", "General Public", "3")],
+    "LGPL-2.1": [_GNU.format("library", "Lesser General Public", "2.1")],
+    "LGPL-3.0": [_GNU.format("library", "Lesser General Public", "3")],
+    "AGPL-3.0": [_GNU.format("program", "Affero General Public", "3")],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
+    ],
+}
+SPEAKS = r"(?i)licen[cs]|copyright|public domain|permission is|creative commons|redistribution"
+#: Lines without a letter or digit, such as empty comment lines, part paragraphs.
+BETWEEN = r"[\n\r][^\p{L}\p{N}]*[\n\r]"
+SPDX = r"SPDX-License-Identifier:\s*\(?([A-Za-z0-9.+-]+(?: +(?:AND|OR|WITH) +[A-Za-z0-9.+-]+)*)"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)(\.\w+)?$"
 
 
+def templates() -> list[tuple[str, str]]:
+    """(SPDX identifier, text) of all statements, headers and licence texts."""
+    texts = [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in resources.files(__package__).joinpath("licence_texts").iterdir()]
+    return [(name, line) for known in (TEMPLATES, HEADERS) for name, found in known.items() for line in found] + sorted(texts)
+
+
+def _speaking(files: DataFrame) -> DataFrame:
+    """(path, unit, line): the parts of each text that are compared, with a number for each different one."""
+    lines = F.filter(F.split("text", r"[\n\r]+"), lambda line: line.rlike(SPEAKS) & ~line.rlike(SPDX))
+    blocks = F.filter(F.split("text", BETWEEN), lambda block: block.rlike(SPEAKS))
+    found = files.select("path", "text", lines.alias("lines"), blocks.alias("blocks")).where("size(lines) > 0")
+    whole = F.when(F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENCE_FILE), F.col("text"))
+    parts = F.concat("lines", "blocks", F.array(F.array_join("blocks", "\n"), whole))
+    parts = found.select("path", F.explode(F.array_distinct(F.array_compact(parts))).alias("line"))
+    return parts.select("path", F.xxhash64("line").alias("unit"), "line")
+
+
 def _terms(lines: DataFrame, *keys: str) -> DataFrame:
     """Number of times that each line holds each of its terms."""
     terms = F.explode(F.filter(F.split(F.lower("line"), r"[^\p{L}\p{N}.]+"), lambda term: term.rlike(r"[\p{L}\p{N}]")))
@@ -46,38 +90,40 @@ def _terms(lines: DataFrame, *keys: str) -> DataFrame:
 def own_licences(files: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """(path, licence, cosine) of the files (path, text) that state a licence; whole texts are searched.
 
+    An SPDX identifier counts before all else, without "-only", "-or-later" or "+" and with a cosine of 1.
     Of several statements the one with the largest cosine counts, then the last in alphabetical order.
     """
     spark = files.sparkSession
-    speaking = F.filter(F.split("text", r"[\n\r]+"), lambda line: line.rlike(SPEAKS))
-    stated = files.select("path", F.explode(F.array_distinct(speaking)).alias("line"))
-    stated = stored(stated, "licence-lines")
+    stated = stored(_speaking(files), "licence-lines")
     # Many files share a line: each different one is compared once.
-    lines = _terms(stated.select("line").distinct(), "line")
+    lines = _terms(stated.dropDuplicates(["unit"]), "unit")
     lines = stored(lines, "licence-terms")
-    total = lines.select(F.count_distinct("line").alias("total"))
+    total = lines.select(F.count_distinct("unit").alias("total"))
     idf = lines.groupBy("term").agg(F.count(F.lit(1)).alias("df")).crossJoin(total)
     idf = idf.select("term", (F.log((1 + F.col("total")) / (1 + F.col("df"))) + 1).alias("idf"))
 
-    known = spark.createDataFrame([(name, line) for name, found in TEMPLATES.items() for line in found], "licence string, line string")
-    templates = _terms(known, "licence", "line").join(idf, "term", "left")
-    templates = templates.select("licence", F.col("line").alias("template"), "term", (F.col("tf") * F.coalesce("idf", F.lit(1.0))).alias("weight"))
-    lengths = templates.groupBy("licence", "template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("template_length"))
-    weighted = lines.join(idf, "term").select("line", "term", (F.col("tf") * F.col("idf")).alias("line_weight"))
-    sizes = weighted.groupBy("line").agg(F.sqrt(F.sum(F.col("line_weight") ** 2)).alias("line_length"))
+    known = spark.createDataFrame([(i, *template) for i, template in enumerate(templates())], "template int, licence string, line string")
+    weights = _terms(known, "licence", "template").join(idf, "term", "left")
+    weights = weights.select("licence", "template", "term", (F.col("tf") * F.coalesce("idf", F.lit(1.0))).alias("weight"))
+    lengths = weights.groupBy("licence", "template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("template_length"))
+    weighted = lines.join(idf, "term").select("unit", "term", (F.col("tf") * F.col("idf")).alias("line_weight"))
+    sizes = weighted.groupBy("unit").agg(F.sqrt(F.sum(F.col("line_weight") ** 2)).alias("line_length"))
     products = (
-        weighted.join(F.broadcast(templates), "term")
-        .groupBy("line", "licence", "template")
+        weighted.join(F.broadcast(weights), "term")
+        .groupBy("unit", "licence", "template")
         .agg(F.sum(F.col("weight") * F.col("line_weight")).alias("product"))
     )
     cosine = F.col("product") / F.col("line_length") / F.col("template_length")
     found = (
-        products.join(sizes, "line").join(F.broadcast(lengths), ["licence", "template"])
-        .select("line", "licence", cosine.alias("cosine"))
+        products.join(sizes, "unit").join(F.broadcast(lengths), ["licence", "template"])
+        .select("unit", "licence", cosine.alias("cosine"))
         .where(F.col("cosine") >= threshold)
     )
-    found = stored(found.groupBy("line").agg(F.max(F.struct("cosine", "licence")).alias("best")), "licence-matches")
-    best = stated.join(found, "line").groupBy("path").agg(F.max("best").alias("best"))
+    found = stored(found.groupBy("unit").agg(F.max(F.struct("cosine", "licence")).alias("best")), "licence-matches")
+    alike = stated.select("path", "unit").join(found, "unit").select("path", F.lit(False).alias("named"), "best.cosine", "best.licence")
+    name = F.regexp_replace(F.regexp_extract("text", SPDX, 1), r"-only\b|-or-later\b|\+", "")
+    named = files.select("path", F.lit(True).alias("named"), F.lit(1.0).alias("cosine"), name.alias("licence")).where("licence != ''")
+    best = alike.unionByName(named).groupBy("path").agg(F.max(F.struct("named", "cosine", "licence")).alias("best"))
     return best.select("path", "best.licence", "best.cosine")
 
 

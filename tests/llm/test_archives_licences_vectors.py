@@ -64,6 +64,27 @@ def test_licence_at_the_top_reaches_all_folders(spark):
     }
 
 
+def test_licence_texts_headers_and_identifiers(spark):
+    known = dict(licenses.templates()[-10:])
+    untitled = known["MIT"][known["MIT"].index("Permission is") :]
+    header = """# A tool.
+#
+# This program is free software; you can redistribute it and/or
+# modify it under the terms of the GNU General Public License
+# as published by the Free Software Foundation; either version 2
+# of the License, or (at your option) any later version.
+
+print("hello")"""
+    files = [(f"{name}/COPYING", name, text) for name, text in known.items()] + [
+        ("mit/LICENSE", "MIT", untitled), ("a.py", "GPL-2.0", header), ("b.py", "GPL-3.0", header.replace("version 2", "version 3")),
+        ("c.c", "BSD-2-Clause", "/*\n * " + known["BSD-2-Clause"].replace("\n", "\n * ") + "\n */\nint main() {}"),
+        ("d.c", "GPL-2.0", "// SPDX-License-Identifier: GPL-2.0-only\nint x;"), ("e.c", "EPL-2.0", "/* SPDX-License-Identifier: EPL-2.0 */"),
+        ("f.rs", "MIT OR Apache-2.0", "// SPDX-License-Identifier: MIT OR Apache-2.0"),
+    ]
+    table = spark.createDataFrame([(path, text) for path, _, text in files], "path string, text string")
+    assert {r.path: r.licence for r in licenses.own_licences(table).collect()} == {path: name for path, name, _ in files}
+
+
 def test_near_vectors_equal_brute_force(spark):
     rnd = np.random.default_rng(9)
     rows = [rnd.standard_normal(16) for _ in range(300)]
