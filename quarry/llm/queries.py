@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import language, line_quality, mixing, near_vectors, packing, quality_rules, similar_texts, training_order, warc
+from quarry.llm import (
+    language,
+    line_quality,
+    mixing,
+    near_vectors,
+    packing,
+    quality_rules,
+    ranked_search,
+    sharding,
+    similar_texts,
+    training_order,
+    warc,
+    whitening,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +80,21 @@ def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and component of every vector among vectors of its label."""
     return near_vectors.near_vectors(table(spark, folder, "embeddings"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document in 40 shards of near-equal bytes; equal texts share a shard."""
+    sizes = sharding.text_sizes(table(spark, folder, "documents"))
+    return sharding.sharded(sizes, ["key_a", "key_b"]).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of every vector along the 16 leading components, scaled to equal variance."""
+    return whitening.whitened(table(spark, folder, "embeddings"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return ranked_search.ranked_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
