@@ -32,6 +32,8 @@ SLICE_BYTES = 1 << 19
 QUERY_BYTES = 4 << 20
 #: Entries of the table that finds a document's place in every posting list of a block.
 TABLE = 1 << 23
+#: Intervals that are split in one turn, unless there are more queries than a fourth of it.
+MOST_SPLITS = 1 << 14
 NO_ID = np.iinfo(np.int64).max
 #: Lower case for A-Z, and a space for every ASCII character that is neither a letter nor a digit.
 FOLDED = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
@@ -161,6 +163,7 @@ class Search:
             place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
             now, later = order[place < width], order[place >= width]
             q, at = query[now], split[now]
+            touched = len(np.unique(q))
             sides = [(q, low[now], at - 1), (q, at + 1, high[now])]
             new = [np.concatenate(x) for x in zip(*[[x[side[1] <= side[2]] for x in side] for side in sides])]
             score, _ = self._bounded(block, q, at, at)
@@ -168,7 +171,7 @@ class Search:
             query, low, high = (np.concatenate([old[later], x]) for old, x in zip((query, low, high), new))
             bounds = self._bounded(block, *new) if len(new[0]) else (new[0], new[0])
             bound, split = (np.concatenate([old[later], x]) for old, x in zip((bound, split), bounds))
-            width = min(4096, width * 2)
+            width = min(2 * width, max(4, MOST_SPLITS // max(1, touched)))
 
 
 def _small(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
