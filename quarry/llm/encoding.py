@@ -8,6 +8,7 @@ the word's hash and only unseen words go to the tokenizer.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -15,10 +16,12 @@ import pyarrow as pa
 import regex
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from quarry.llm.words import span_hashes, text_bytes, word_spans
+from quarry.llm.words import SPACE, span_hashes, text_bytes, word_spans
 
-MOST_WORDS = 3_000_000
-MOST_PARTS = 600_000
+#: What a worker keeps: about 30 bytes a word and 200 a part.
+MOST_WORDS = 600_000
+MOST_PARTS = 150_000
+PIECE_BYTES = 1 << 20
 MARK = np.zeros(256, bool)
 MARK[list(b".,;:!?")] = True
 # Letters below U+0250 are composed already, and Python lowers them as the tokenizer does (but for U+0130).
@@ -37,6 +40,20 @@ def _without_mark(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tup
     return np.insert(starts, cut + 1, ends[cut] - 1), np.insert(inner, cut + 1, ends[cut])
 
 
+def _pieces(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bytes in pieces of about PIECE_BYTES that end at white space, each with the bounds of all texts in it.
+
+    So the arrays made for a very long text stay small.
+    """
+    start = 0
+    while start < len(data):
+        end = start + PIECE_BYTES
+        while end < len(data) and not SPACE[data[end]]:
+            end += 1
+        yield data[start:end], np.clip(bounds, start, min(end, len(data))) - start
+        start = end
+
+
 class Pool:
     """Runs of ids, one after another; new runs are added at the end."""
 
@@ -109,6 +126,12 @@ class WordEncoder:
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another (uint32), and how many each text has; NULL has none."""
         data, bounds = text_bytes(column)
+        if len(data) <= PIECE_BYTES:
+            return self._encoded(data, bounds)
+        found = [self._encoded(*piece) for piece in _pieces(data, bounds)]
+        return np.concatenate([ids for ids, _ in found]), np.sum([counts for _, counts in found], axis=0)
+
+    def _encoded(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts, ends, counts = word_spans(data, bounds)
         if not len(starts):
             return np.zeros(0, np.uint32), counts

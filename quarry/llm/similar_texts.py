@@ -24,12 +24,13 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components, pairs_within, roots, shared_out, whole_groups
 from quarry.llm.stored import stored
-from quarry.llm.words import mixed, shingles, slices, span_hashes, text_bytes, word_spans
+from quarry.llm.words import SLICE_BYTES, mixed, shingles, slices, span_hashes, text_bytes, word_spans
 
 WIDTH = 5
 THRESHOLD = 0.8
@@ -37,6 +38,8 @@ TOLERANCE = 1e-6
 HASHES = 128
 BAND = 4
 STEP = 16
+#: Shingles of a block of texts that are compared with each other or with another block.
+SHARE = 100_000
 
 _random = np.random.default_rng(5)
 _FLIP = _random.integers(0, 2**32, HASHES, np.uint32)
@@ -141,9 +144,21 @@ def _group_links(grams: np.ndarray, row: np.ndarray, size: np.ndarray, threshold
     return linked | linked.T
 
 
+def _light(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
+    """The tables cut between shares into runs whose texts hold about SLICE_BYTES; a heavier share comes alone."""
+    for table in tables:
+        share = table.column("share").to_numpy()
+        size = pc.fill_null(pc.binary_length(table.column("text")), 0).to_numpy().astype(np.int64)
+        turns = np.flatnonzero(np.diff(share, prepend=~share[:1]))
+        run = (np.cumsum(size) - size)[turns] // SLICE_BYTES
+        cuts = [*turns[np.flatnonzero(np.diff(run, prepend=-1))], len(share)]
+        for start, end in zip(cuts, cuts[1:]):
+            yield table.slice(start, end - start)
+
+
 def _exact_links(width: int, threshold: float):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "share", 256):
+        for table in _light(whole_groups(batches, "share", 256)):
             key, copies, share, block, across = (
                 table.column(name).to_numpy() for name in ("key", "copies", "share", "block", "across")
             )
@@ -202,7 +217,7 @@ def text_groups(
     groups = components(likely).withColumnRenamed("node", "key")
 
     members = stored(groups.join(texts, "key").withColumn("weight", F.col("size") + 500), "members")
-    shares = shared_out(members, "component", "key", F.col("weight"), 250_000)
+    shares = shared_out(members, "component", "key", F.col("weight"), SHARE)
     whole = keyed.select("key", "text").dropDuplicates(["key"])
     exact = (
         whole.join(shares.select("key", "copies", "share", "block", "across"), "key")
