@@ -1,6 +1,6 @@
 """Language of documents by hyperdimensional profiles.
 
-Every letter has a random vector of 4,096 signs. A run of three letters is the product (binding)
+Every letter of any script has a random vector of 4,096 signs. A run of three letters is the product (binding)
 of their vectors, shifted by two, one and no places; a text or a language is the sum (bundle) of
 its runs. A document's language is the one whose profile has the largest cosine with it.
 
@@ -19,53 +19,61 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from quarry.llm.words import slices
+from quarry.llm.words import mixed, slices
 
 SIZE = 4096
-SYMBOLS = 96
 SAMPLE = 3000
 UNKNOWN = "und"
-_LETTERS = np.random.default_rng(7).choice(np.array([-1, 1], np.int8), (SYMBOLS, SIZE))
-LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+#: Runs whose products a worker keeps.
+MOST_RUNS = 500_000
+POINT_BITS = 21
+POINTS = (1 << POINT_BITS) - 1
 
 
 @cache
-def symbol_table() -> np.ndarray:
-    """The symbol of every code point: 0 for what is no letter, one for each common Latin letter, shared ones for others."""
-    table = np.zeros(0x110000, np.uint8)
-    shared = SYMBOLS - len(LETTERS) - 1
+def lower_letters() -> np.ndarray:
+    """The code point of every letter's lower case, by code point; 0 for what is no letter."""
+    table = np.zeros(0x110000, np.int32)
     for point in range(0x110000):
         if chr(point).isalpha():
-            low = chr(point).lower()[0]
-            table[point] = 1 + (LETTERS.index(low) if low in LETTERS else len(LETTERS) + ord(low) % shared)
+            table[point] = ord(chr(point).lower()[0])
     return table
 
 
+def letter_vectors(points: np.ndarray) -> np.ndarray:
+    """The random signs of letters, worked out from their code points; 0 is the boundary of words."""
+    bits = mixed(mixed(points.astype(np.uint64)[:, None]) + np.arange(SIZE // 64, dtype=np.uint64))
+    return np.unpackbits(bits.view(np.uint8), axis=1).view(np.int8) * np.int8(2) - np.int8(1)
+
+
 def letter_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all runs of three symbols that hold a letter, and how many each text has.
+    """Codes of all runs of three symbols with a letter in the middle, and how many each text has.
 
     A text begins and ends at a boundary symbol, and all that stands between two words is one boundary.
     """
     texts = column.cast(pa.large_string())
     length = pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)
     joined = "\n".join(text or "" for text in texts.to_pylist()) + "\n"
-    symbols = symbol_table()[np.frombuffer(joined.encode("utf-32-le"), np.uint32)].astype(np.int32)
+    symbols = lower_letters()[np.frombuffer(joined.encode("utf-32-le"), np.uint32)].astype(np.int64)
     text = np.repeat(np.arange(len(length)), length + 1)
     kept = symbols > 0
     kept[1:] |= symbols[:-1] > 0  # the boundary after a word
     symbols, text = symbols[kept], text[kept]
     before = np.concatenate(([0], symbols[:-1]))
     after = np.concatenate((symbols[1:], [0]))
-    codes, text = (before * SYMBOLS + symbols) * SYMBOLS + after, text
+    codes = (before << POINT_BITS | symbols) << POINT_BITS | after
     inside = symbols > 0
     return codes[inside], np.bincount(text[inside], minlength=len(length))
 
 
 def run_vectors(codes: np.ndarray) -> np.ndarray:
     """The bound vectors of runs, one row each."""
-    first, second, third = codes // SYMBOLS**2, codes // SYMBOLS % SYMBOLS, codes % SYMBOLS
-    return np.roll(_LETTERS, 2, axis=1)[first] * np.roll(_LETTERS, 1, axis=1)[second] * _LETTERS[third]
+    letters, place = np.unique(np.concatenate([codes >> 2 * POINT_BITS, codes >> POINT_BITS & POINTS, codes & POINTS]), return_inverse=True)
+    vectors = letter_vectors(letters)
+    first, second, third = place.reshape(3, -1)
+    return np.roll(vectors, 2, axis=1)[first] * np.roll(vectors, 1, axis=1)[second] * vectors[third]
 
 
 class Profiles:
@@ -90,23 +98,33 @@ class Recogniser:
     """Looks up what each run of a text adds to its product with every profile."""
 
     def __init__(self, profiles: Profiles):
-        self.profiles = profiles
-        self.table = np.zeros((SYMBOLS**3, len(profiles.names)), np.float32)
-        self.known = np.zeros(SYMBOLS**3, bool)
+        self.names = profiles.names
+        self.vectors = profiles.vectors.T.astype(np.float32)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.codes, self.products = np.zeros(0, np.int64), np.zeros((0, len(self.names)), np.float32)
+
+    def _learn(self, codes: np.ndarray) -> None:
+        if len(self.codes) > MOST_RUNS:
+            self._forget()
+        new = np.setdiff1d(codes, self.codes, assume_unique=True)
+        products = [run_vectors(new[at : at + 1024]).astype(np.float32) @ self.vectors for at in range(0, len(new), 1024)]
+        place = np.searchsorted(self.codes, new)
+        self.codes = np.insert(self.codes, place, new)
+        self.products = np.insert(self.products, place, np.concatenate([self.products[:0], *products]), axis=0)
 
     def __call__(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and score by text; a text without letters is `und` with score 0."""
         codes, counts = letter_runs(column)
-        new = np.unique(codes[~self.known[codes]])
-        for start in range(0, len(new), 1024):
-            part = new[start : start + 1024]
-            self.table[part] = run_vectors(part).astype(np.float32) @ self.profiles.vectors.T.astype(np.float32)
-        self.known[new] = True
+        distinct, place = np.unique(codes, return_inverse=True)
+        self._learn(distinct)
+        products = self.products[np.searchsorted(self.codes, distinct)]
         text = np.repeat(np.arange(len(counts)), counts)
-        names = self.profiles.names
+        names = self.names
         if not names:
             return [UNKNOWN] * len(counts), np.zeros(len(counts))
-        likeness = np.stack([np.bincount(text, self.table[codes, k], len(counts)) for k in range(len(names))], axis=1)
+        likeness = np.stack([np.bincount(text, products[place, k], len(counts)) for k in range(len(names))], axis=1)
         best = likeness.argmax(axis=1)
         positive = np.maximum(likeness, 0)
         score = positive.max(axis=1) / np.maximum(positive.sum(axis=1), 1e-12)
@@ -141,7 +159,7 @@ def languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     names are replaced.
     """
     kept = docs.select(*[F.col(f"`{name}`") for name in docs.columns if name not in ("lang_pred", "score")])
-    schema = ", ".join([f"`{name}` {kind}" for name, kind in kept.dtypes] + ["lang_pred string", "score double"])
+    schema = T.StructType([*kept.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         recognise = Recogniser(profiles)

@@ -214,8 +214,9 @@ def passing(docs: DataFrame, labels: DataFrame, **settings) -> DataFrame:
 
     The verdict depends on text and language alone, so rows are matched with it by a hash of both.
     """
-    key = F.xxhash64("text", "lang").alias("_key")
+    key = F.xxhash64("text", "lang").alias("row_key")
     measures = stored(measured(docs.select("doc_id", "lang", "text", key)).drop("text"), "measures")
     verdicts = judged(measures, fit_cutoffs(measures, labels, **settings))
-    kept = stored(verdicts.where("kept").select("_key").distinct(), "kept-keys")
-    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").select(*[F.col(f"`{name}`") for name in docs.columns])
+    kept = stored(verdicts.where("kept").select("row_key").distinct(), "kept-keys")
+    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"), key)
+    return rows.join(kept, "row_key", "left_semi").select("row.*")

@@ -267,9 +267,9 @@ def one_of_each(docs: DataFrame, **settings) -> DataFrame:
     The row that stays is one with the text of the group's smallest doc_id.
     """
     groups = text_groups(docs, **settings)
-    first = groups.groupBy("class").agg(F.min_by("key", F.struct(F.col("first_id").isNull(), "first_id", "key")).alias("_key"))
-    first = stored(first.select("_key"), "kept-texts")
-    keyed = docs.withColumn("_key", F.xxhash64("text"))
-    worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    stay = keyed.where(worded).dropDuplicates(["_key"]).join(first, "_key", "left_semi")
-    return stay.unionByName(keyed.where(~worded)).select(*docs.columns)
+    first = groups.groupBy("class").agg(F.min_by("key", F.struct(F.col("first_id").isNull(), "first_id", "key")).alias("key"))
+    first = stored(first.select("key"), "kept-texts")
+    worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)).alias("worded")
+    keyed = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"), F.xxhash64("text").alias("key"), worded)
+    stay = keyed.where("worded").dropDuplicates(["key"]).join(first, "key", "left_semi")
+    return stay.select("row.*").unionByName(keyed.where("NOT worded").select("row.*"))
