@@ -25,9 +25,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_recognised(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a known language, without those that are surely in another one than they are filed under."""
     known = docs.where(~line_quality.third() & F.col("lang").isNotNull())
-    found = language.languages(docs, language.fit_profiles(known))
-    misfiled = F.coalesce((F.col("lang") != F.col("lang_pred")) & (F.col("score") >= SURE), F.lit(False))
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & ~misfiled).select(*docs.columns)
+    # other columns may have the names of those that are added here
+    own = {name: name if name == "text" else f"own_{i}" for i, name in enumerate(docs.columns)}
+    rows = docs.select(*[F.col(f"`{name}`").alias(inner) for name, inner in own.items()])
+    found = language.languages(rows, language.fit_profiles(known))
+    misfiled = F.coalesce((F.col(own["lang"]) != F.col("lang_pred")) & (F.col("score") >= SURE), F.lit(False))
+    return found.where((F.col("lang_pred") != language.UNKNOWN) & ~misfiled).select(*[F.col(inner).alias(name) for name, inner in own.items()])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
