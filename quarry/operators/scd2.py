@@ -8,9 +8,8 @@ surrogate id that numbers the whole table in customer and version order.
 Scale: one account can hold a large share of all events, so nothing here
 partitions by customer alone. Repeats are collapsed by an aggregate over the
 full event key (map-side combined); version order, next-version lookups and
-surrogate ids come from `sequence.global_row_number` / `sequence.neighbour`,
-which range-partition the rows on the whole order and join on unique row
-numbers, so a hot customer is spread over many tasks.
+surrogate ids come from `sequence.with_neighbours`, which range-partitions the
+rows on the whole order, so a hot customer is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import utc_date
-from quarry.operators.sequence import global_row_number, neighbour
+from quarry.operators.sequence import neighbour, with_neighbours
 from quarry.sources.feeds import CUSTOMER_ATTRIBUTES
 from quarry.sources.tables import materialised
 
@@ -80,25 +79,42 @@ def versioned(
     tiebreak: list[str],
     seq_col: str = "_version_seq",
     partitions: int | None = None,
+    previous: list[str] | None = None,
 ) -> DataFrame:
     """Number events 1..n in (key, time, tie-break) order and close each version.
 
     Adds `seq_col` (gap-free across the whole table), eff_start (the event
     time), eff_end (the next version's eff_start within the key, NULL for the
     last) and is_current. The order must be total; callers pass tie-breaks
-    that make it so.
+    that make it so. With `previous`, also prev_<c> for each of these columns
+    (NULL for a first version) and has_prev.
     """
-    numbered = global_row_number(events, version_order(key, time_col, tiebreak), seq_col, partitions)
-    numbered = numbered.withColumn("eff_start", F.col(time_col))
-    closed = neighbour(numbered, seq_col, [key], {"eff_start": "eff_end"}, step=1)
-    return closed.withColumn("is_current", F.col("eff_end").isNull())
+    before = {"_before": F.struct(F.col(key).alias("_key"), *(previous or []))} if previous is not None else None
+    placed = with_neighbours(
+        events,
+        version_order(key, time_col, tiebreak),
+        following={"_after": F.struct(F.col(key).alias("_key"), F.col(time_col).alias("_time"))},
+        preceding=before,
+        number=seq_col,
+        partitions=partitions,
+    )
+    end = F.when(F.col("_after._key").eqNullSafe(F.col(key)), F.col("_after._time"))
+    closed = placed.withColumns({"eff_start": F.col(time_col), "eff_end": end, "is_current": end.isNull()})
+    if previous is not None:
+        has = F.col("_before").isNotNull() & F.col("_before._key").eqNullSafe(F.col(key))
+        closed = closed.withColumns({"has_prev": has, **{f"prev_{c}": F.when(has, F.col(f"_before.{c}")) for c in previous}})
+    return closed.drop("_after", "_before")
+
 
+def build_dimension(silver: DataFrame, partitions: int | None = None, previous: list[str] | None = None) -> DataFrame:
+    """Deduplicate, version and number silver customer events (scd_row_id 1..n).
 
-def build_dimension(silver: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Deduplicate, version and number silver customer events (scd_row_id 1..n)."""
+    With `previous`, the columns of `with_previous` are added in the same pass.
+    """
     events = dedup_events(silver)
-    dim = versioned(events, "cust_id", "event_ts_parsed", VERSION_TIEBREAK, "scd_row_id", partitions)
-    return dim.select(*DIMENSION_COLUMNS)
+    dim = versioned(events, "cust_id", "event_ts_parsed", VERSION_TIEBREAK, "scd_row_id", partitions, previous)
+    linked = [] if previous is None else ["has_prev", *[f"prev_{c}" for c in previous]]
+    return dim.select(*DIMENSION_COLUMNS, *linked)
 
 
 def intervals(dimension: DataFrame) -> DataFrame:
@@ -152,7 +168,7 @@ def history_of(dimension: DataFrame, cust_id: int) -> DataFrame:
     return numbered.select("version_no", *DIMENSION_COLUMNS).orderBy("version_no")
 
 
-def _utc_midnight(day: Column) -> Column:
+def utc_midnight(day: Column | str) -> Column:
     """The instant 00:00 UTC of a date, independent of the session time zone."""
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * F.lit(86400))
 
@@ -178,11 +194,11 @@ def month_snapshots(dimension: DataFrame, columns: list[str] | None = None) -> D
     )
     start_day = utc_date("eff_start")
     next_month = F.add_months(F.trunc(start_day, "month"), 1)
-    on_month_start = (F.dayofmonth(start_day) == 1) & (_utc_midnight(start_day) == F.col("eff_start"))
+    on_month_start = (F.dayofmonth(start_day) == 1) & (utc_midnight(start_day) == F.col("eff_start"))
     first_month = F.when(on_month_start, start_day).otherwise(next_month)
     end_day = utc_date("eff_end")
     last_before_end = F.when(
-        _utc_midnight(F.trunc(end_day, "month")) < F.col("eff_end"), F.trunc(end_day, "month")
+        utc_midnight(F.trunc(end_day, "month")) < F.col("eff_end"), F.trunc(end_day, "month")
     ).otherwise(F.add_months(F.trunc(end_day, "month"), -1))
     last_month = F.least(F.coalesce(last_before_end, F.col("_hi")), F.col("_hi"))
     first_month = F.greatest(first_month, F.col("_lo"))
@@ -217,7 +233,9 @@ def zero_length(dimension: DataFrame) -> DataFrame:
 
 
 def with_previous(dimension: DataFrame, columns: list[str]) -> DataFrame:
-    """Add prev_<c> for each column from the customer's previous version, and has_prev."""
+    """Add prev_<c> for each column from the customer's previous version, and has_prev, unless they are there."""
+    if {"has_prev", *[f"prev_{c}" for c in columns]} <= set(dimension.columns):
+        return dimension
     return neighbour(
         dimension, "scd_row_id", ["cust_id"], {c: f"prev_{c}" for c in columns}, step=-1, exists_col="has_prev"
     )
@@ -225,7 +243,7 @@ def with_previous(dimension: DataFrame, columns: list[str]) -> DataFrame:
 
 def change_log(dimension: DataFrame) -> DataFrame:
     """Per version after a customer's first: attributes that differ from the previous version."""
-    cols = ["scd_row_id"] + CUSTOMER_ATTRIBUTES
+    cols = CUSTOMER_ATTRIBUTES
     linked = with_previous(dimension, cols).where(F.col("has_prev"))
     changed = F.filter(
         F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"prev_{c}")), F.lit(c)) for c in CUSTOMER_ATTRIBUTES]),
@@ -233,7 +251,7 @@ def change_log(dimension: DataFrame) -> DataFrame:
     )
     return linked.select(
         "scd_row_id",
-        F.col("prev_scd_row_id").alias("prev_row_id"),
+        (F.col("scd_row_id") - 1).alias("prev_row_id"),
         "cust_id",
         "eff_start",
         changed.alias("changed_columns"),
@@ -257,7 +275,7 @@ def email_domains(current: DataFrame) -> DataFrame:
 
 def insert_order_anomalies(dimension: DataFrame) -> DataFrame:
     """A first version that is not an INSERT, or an INSERT after the first version."""
-    linked = with_previous(dimension, ["scd_row_id"])
+    linked = with_previous(dimension, [])
     is_insert = F.col("event_type").eqNullSafe(F.lit("INSERT"))
     anomaly = (
         F.when(~F.col("has_prev") & ~is_insert, F.lit("NO_INITIAL_INSERT"))
@@ -322,12 +340,9 @@ def integrity_breaches(dimension: DataFrame) -> DataFrame:
         .select(F.lit("CURRENT_COUNT").alias("problem"), "cust_id", F.lit(None).cast("bigint").alias("scd_row_id"))
     )
     order = version_order("cust_id", "eff_start", [*VERSION_TIEBREAK, "scd_row_id"])
-    placed = global_row_number(dimension, order, "_place")
-    nxt = neighbour(placed, "_place", ["cust_id"], {"eff_start": "_next_start"}, step=1, exists_col="_has_next")
-    broken = nxt.where(
-        (F.col("_has_next") & ~F.col("eff_end").eqNullSafe(F.col("_next_start")))
-        | (~F.col("_has_next") & F.col("eff_end").isNotNull())
-    ).select(F.lit("BROKEN_CHAIN").alias("problem"), "cust_id", "scd_row_id")
+    nxt = with_neighbours(dimension, order, following={"_next": F.struct("cust_id", "eff_start")})
+    has_next = F.col("_next").isNotNull() & F.col("_next.cust_id").eqNullSafe(F.col("cust_id"))
+    broken = nxt.where(~F.col("eff_end").eqNullSafe(F.when(has_next, F.col("_next.eff_start")))).select(F.lit("BROKEN_CHAIN").alias("problem"), "cust_id", "scd_row_id")
     total = dimension.agg(F.count(F.lit(1)).alias("_total"))
     ids = dimension.withColumn("_dups", F.count(F.lit(1)).over(Window.partitionBy("scd_row_id")))
     bad_ids = (
@@ -403,6 +418,7 @@ def late_arrivals(dimension: DataFrame, base_bits: int = 10) -> DataFrame:
     rows = dimension.where(F.col("ingest_ts").isNotNull()).select(
         "scd_row_id", "cust_id", "eff_start", "ingest_ts", "source_file"
     )
+    rows = materialised(rows)
     span = rows.groupBy("cust_id").agg(
         F.min("scd_row_id").alias("_first"), F.max("scd_row_id").alias("_last")
     )
@@ -509,20 +525,19 @@ def preference_changes(silver_comm: DataFrame, partitions: int | None = None) ->
     One row per switch with the customer, the time of the switching version,
     the channel before and after (NULL channels compare equal to each other)
     and the file that delivered the switch. A customer's first version is not
-    a switch. The previous version is found by an equi-join on the global
-    version number, so a customer with most of the events is still spread
-    over many tasks.
+    a switch. The previous version is looked up in the global version order, so a
+    customer with most of the events is still spread over many tasks.
     """
     order = version_order("cust_id", "event_ts", PREFERENCE_TIEBREAK)
-    versions = global_row_number(_preference_events(silver_comm), order, "_pref_seq", partitions)
-    linked = neighbour(
-        versions, "_pref_seq", ["cust_id"], {"reach_via": "previous_channel"}, step=-1, exists_col="_has_prev"
+    linked = with_neighbours(
+        _preference_events(silver_comm), order, preceding={"_before": F.struct("cust_id", "reach_via")}, partitions=partitions
     )
-    switched = linked.where(F.col("_has_prev") & ~F.col("reach_via").eqNullSafe(F.col("previous_channel")))
+    same = F.col("_before").isNotNull() & F.col("_before.cust_id").eqNullSafe(F.col("cust_id"))
+    switched = linked.where(same & ~F.col("reach_via").eqNullSafe(F.col("_before.reach_via")))
     return switched.select(
         "cust_id",
         F.col("event_ts").alias("changed_at"),
-        "previous_channel",
+        F.col("_before.reach_via").alias("previous_channel"),
         F.col("reach_via").alias("new_channel"),
         "source_file",
     )

@@ -6,8 +6,10 @@ it alone. Instead the rows are range-partitioned on the full (unique) order,
 which splits a hot key across many partitions, sorted within each partition,
 and numbered with a per-partition offset taken from a table of partition
 sizes (one row per partition, so its broadcast is bounded by the partition
-count, not by the data). Neighbours in the order are then found with an
-equi-join on row number, whose keys are unique and evenly spread.
+count, not by the data). Values of the next or previous row, or the last known
+value, come from windows within these partitions and, at their edges, from the
+same small table. Where rows are numbered already, `neighbour` finds them with
+an equi-join on row number, whose keys are unique and evenly spread.
 
 The partition-tagged rows are checkpointed to reliable storage before they
 are counted and numbered, so both reads see the same partitioning even when
@@ -30,16 +32,71 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _in_ranges(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    """`df` in the given total order, computed once, with the partition (_seq_part) and place in it (_seq_mid) of each row."""
+    ranged = df.repartitionByRange(_partitions(df, partitions), *order).sortWithinPartitions(*order)
+    return materialised(
+        ranged.withColumn("_seq_part", F.spark_partition_id()).withColumn("_seq_mid", F.monotonically_increasing_id())
+    )
+
+
+def with_neighbours(
+    df: DataFrame,
+    order: list[Column],
+    following: dict[str, str | Column] | None = None,
+    preceding: dict[str, str | Column] | None = None,
+    known: dict[str, str | Column] | None = None,
+    number: str | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add values of other rows in the given total order (ascending, NULL first), without a self-join.
+
+    Each dict maps a new column to a column or expression: `following` takes its value in the next
+    row, `preceding` in the previous one, and `known` its last value that is not NULL, from the first
+    row to this one. All are NULL where there is no such row. They look across groups, so callers that
+    want neighbours within a key take the key along and compare. `number` names a row number 1..n.
+    """
+    following, preceding, known = (
+        {name: F.col(value) if isinstance(value, str) else value for name, value in (part or {}).items()}
+        for part in (following, preceding, known)
+    )
+    tagged = _in_ranges(df, order, partitions)
+    mid = F.col("_seq_mid")
+    sizes = tagged.groupBy("_seq_part").agg(  # one row per partition
+        F.count(F.lit(1)).alias("_seq_n"),
+        F.min(mid).alias("_seq_first"),
+        F.max(mid).alias("_seq_last"),
+        *[F.min_by(value, mid).alias(f"_seq_to_{name}") for name, value in following.items()],
+        *[F.max_by(value, mid).alias(f"_seq_to_{name}") for name, value in preceding.items()],
+        *[F.max_by(value, F.when(value.isNotNull(), mid)).alias(f"_seq_to_{name}") for name, value in known.items()],
+    )
+    parts = Window.orderBy("_seq_part")
+    earlier = parts.rowsBetween(Window.unboundedPreceding, -1)
+    edges = sizes.select(
+        "_seq_part",
+        "_seq_first",
+        "_seq_last",
+        F.coalesce(F.sum("_seq_n").over(earlier), F.lit(0)).alias("_seq_before"),
+        *[F.lead(f"_seq_to_{name}").over(parts).alias(f"_seq_to_{name}") for name in following],
+        *[F.lag(f"_seq_to_{name}").over(parts).alias(f"_seq_to_{name}") for name in preceding],
+        *[F.last(f"_seq_to_{name}", ignorenulls=True).over(earlier).alias(f"_seq_to_{name}") for name in known],
+    )
+    within = Window.partitionBy("_seq_part").orderBy("_seq_mid")
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = tagged.join(F.broadcast(edges), "_seq_part")
+    new = {name: F.when(mid == F.col("_seq_last"), F.col(f"_seq_to_{name}")).otherwise(F.lead(value).over(within)) for name, value in following.items()}
+    new |= {name: F.when(mid == F.col("_seq_first"), F.col(f"_seq_to_{name}")).otherwise(F.lag(value).over(within)) for name, value in preceding.items()}
+    new |= {name: F.coalesce(F.last(value, ignorenulls=True).over(so_far), F.col(f"_seq_to_{name}")) for name, value in known.items()}
+    if number:
+        new[number] = (F.col("_seq_before") + mid - F.col("_seq_first") + 1).cast("bigint")
+    return placed.select(*[F.col(f"`{name}`") for name in df.columns if name not in new], *[value.alias(name) for name, value in new.items()])
+
+
 def global_row_number(
     df: DataFrame, order: list[Column], name: str, partitions: int | None = None
 ) -> DataFrame:
     """Add `name`: 1..n without gaps in the given total order (ascending, NULL first)."""
-    n = _partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_seq_part", F.spark_partition_id()).withColumn(
-        "_seq_mid", F.monotonically_increasing_id()
-    )
-    tagged = materialised(tagged)
+    tagged = _in_ranges(df, order, partitions)
     sizes = tagged.groupBy("_seq_part").agg(
         F.count(F.lit(1)).alias("_seq_n"), F.min("_seq_mid").alias("_seq_first")
     )

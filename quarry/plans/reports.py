@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from quarry.operators import customer as cu
 from quarry.operators import scd2
 from quarry.operators import text_stats as ts
+from quarry.operators.households import households
+from quarry.operators.restatements import month_start_restatements as restatements
+from quarry.operators.timeline import preference_timeline
 from quarry.plans import customer_flow as flow
 from quarry.plans import incremental, named_tables
-from quarry.sources.feeds import FeedTables
+from quarry.sources.feeds import CUSTOMER_ATTRIBUTES, FeedTables
 from quarry.sources.tables import TableStore, fresh_root
 
 DEFAULT_CUSTOMER = 1000
@@ -281,6 +284,11 @@ def dimension(spark: SparkSession, folder: str) -> DataFrame:
     return scd2.build_dimension(customer_silver(spark, folder))
 
 
+def linked_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The dimension with the attributes of each customer's previous version."""
+    return scd2.build_dimension(customer_silver(spark, folder), previous=CUSTOMER_ATTRIBUTES)
+
+
 def scd2_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return scd2.dedup_events(customer_silver(spark, folder))
 
@@ -349,12 +357,12 @@ def zero_length_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scd2_change_log(spark: SparkSession, folder: str) -> DataFrame:
-    return scd2.change_log(dimension(spark, folder))
+    return scd2.change_log(linked_dimension(spark, folder))
 
 
 def attribute_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How often each customer attribute changes between consecutive versions."""
-    return scd2.attribute_change_counts(scd2.change_log(dimension(spark, folder)))
+    return scd2.attribute_change_counts(scd2.change_log(linked_dimension(spark, folder)))
 
 
 def email_domain_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,7 +380,7 @@ def dimension_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insert_order_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    return scd2.insert_order_anomalies(dimension(spark, folder))
+    return scd2.insert_order_anomalies(linked_dimension(spark, folder))
 
 
 def customer_changes_per_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -415,3 +423,18 @@ def customer_contact_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def reach_via_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return scd2.customers_by(comm_current_preference(spark, folder), "reach_via")
+
+
+def customer_preference_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """What was known about each customer, and how to reach them, at any time."""
+    return preference_timeline(dimension(spark, folder), comm_preference_history(spark, folder))
+
+
+def customer_households(spark: SparkSession, folder: str) -> DataFrame:
+    """Current customers grouped by shared phone numbers and e-mail addresses."""
+    return households(scd2.latest_versions(customer_silver(spark, folder)))
+
+
+def month_start_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How far late files have since changed the dimension as it stood at each month start."""
+    return restatements(customer_silver(spark, folder))
