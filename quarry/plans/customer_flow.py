@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.parsing import parse_int32
 from quarry.operators import customer as cu
 from quarry.operators import scd2
 from quarry.sources.feeds import COMM_COLUMNS, CUSTOMER_V2_COLUMNS, FeedTables
@@ -34,6 +35,7 @@ QUARANTINE_CUSTOMER = "quarantine_customer"
 SILVER_COMM = "silver_comm"
 QUARANTINE_COMM = "quarantine_comm"
 DIMENSION = "customer_dim"
+ERASED = "erased_customers"
 
 
 def bronze_schema(feed_columns: list[str]) -> T.StructType:
@@ -54,11 +56,19 @@ def new_files_only(rows: DataFrame, store: TableStore, table: str) -> DataFrame:
     return rows.join(known, "source_file", "left_anti")
 
 
+def without_erased(rows: DataFrame, store: TableStore) -> DataFrame:
+    """Bronze `rows` without those of customers who were erased; rows whose id cannot be read stay."""
+    if not store.exists(ERASED):
+        return rows
+    erased = store.read(ERASED).select(F.col("cust_id").alias("erased_id"))
+    return rows.join(erased, parse_int32("cust_id") == F.col("erased_id"), "left_anti")
+
+
 def load_bronze_customer(store: TableStore, feeds: FeedTables) -> int:
     """Append the customer rows (both layouts) of files not loaded yet; return rows appended."""
     store.create_if_absent(BRONZE_CUSTOMER, BRONZE_CUSTOMER_SCHEMA)
     rows = cu.bronze_customer_rows(feeds.customer(), feeds.customer_v2(), feeds.inbound_files())
-    fresh = new_files_only(rows, store, BRONZE_CUSTOMER).persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = without_erased(new_files_only(rows, store, BRONZE_CUSTOMER), store).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = fresh.count()
         if n:
@@ -71,7 +81,7 @@ def load_bronze_customer(store: TableStore, feeds: FeedTables) -> int:
 def load_bronze_comm(store: TableStore, feeds: FeedTables) -> int:
     store.create_if_absent(BRONZE_COMM, BRONZE_COMM_SCHEMA)
     rows = cu.bronze_comm_rows(feeds.comm(), feeds.inbound_files())
-    fresh = new_files_only(rows, store, BRONZE_COMM).persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = without_erased(new_files_only(rows, store, BRONZE_COMM), store).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = fresh.count()
         if n:

@@ -21,7 +21,7 @@ from quarry.operators.households import households
 from quarry.operators.restatements import month_start_restatements as restatements
 from quarry.operators.timeline import preference_timeline
 from quarry.plans import customer_flow as flow
-from quarry.plans import incremental, named_tables
+from quarry.plans import erasure, incremental, named_tables
 from quarry.sources.feeds import CUSTOMER_ATTRIBUTES, FeedTables
 from quarry.sources.tables import TableStore, fresh_root
 
@@ -320,6 +320,13 @@ def named_table_overview(spark: SparkSession, folder: str) -> DataFrame:
     return named_tables.overview(spark.newSession())
 
 
+def customer_erasure(spark: SparkSession, folder: str, ids: tuple[int, ...] = (DEFAULT_CUSTOMER,)) -> DataFrame:
+    """Refresh the customer flow, then erase the customers `ids` from all of its tables; reports rows by table."""
+    store = job_store(spark, "customer_erasure")
+    flow.refresh_all(store, feeds(spark, folder))
+    return erasure.erase_customers(store, ids)
+
+
 def customer_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the customer files batch by batch; the run stops after two batches and is resumed."""
     store = job_store(spark, "customer_incremental_merge")

@@ -7,19 +7,24 @@ job can simply run again, and a job may replace a table it has just read. Column
 the table lacks is added (older files read it as NULL), which gives schema
 evolution without a transactional table format.
 
+Several tables can be replaced as one: their new versions (`v000002-<switch>`) all become
+visible with a single file, `<root>/_switched/<switch>`, which is made last.
+
 Paths go through the Hadoop file system of the session, so the same code
 works on a local folder, HDFS or an object store.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-VERSION_PREFIX = "v"
+VERSION = re.compile(r"v(\d{6,})(?:-(\w+))?")
+SWITCHED = "_switched"
 LOAD_PREFIX = "load-"
 
 
@@ -67,8 +72,8 @@ class TableStore:
     def _fs(self, path: str):
         return self._Path(path).getFileSystem(self._conf)
 
-    def _versions(self, name: str, complete: bool = True) -> list[int]:
-        """Numbers of the table's versions; those that a stopped job left unfinished only if not `complete`."""
+    def _versions(self, name: str, complete: bool = True) -> list[tuple[int, str]]:
+        """Number and path of the table's versions; those that a stopped job left unfinished only if not `complete`."""
         base = f"{self.root}/{name}"
         fs = self._fs(base)
         p = self._Path(base)
@@ -76,22 +81,26 @@ class TableStore:
             return []
         out = []
         for st in fs.listStatus(p):
-            n = st.getPath().getName()
-            if st.isDirectory() and n.startswith(VERSION_PREFIX) and n[1:].isdigit():
-                if not complete or fs.exists(self._Path(st.getPath(), "_SUCCESS")):
-                    out.append(int(n[1:]))
+            found = VERSION.fullmatch(st.getPath().getName())
+            if st.isDirectory() and found:
+                mark = f"{self.root}/{SWITCHED}/{found[2]}" if found[2] else f"{base}/{found[0]}/_SUCCESS"
+                if not complete or fs.exists(self._Path(mark)):
+                    out.append((int(found[1]), f"{base}/{found[0]}"))
         return sorted(out)
 
     def _next_path(self, name: str) -> str:
         """Path of a new version, past any unfinished one."""
-        return self._version_path(name, max(self._versions(name, complete=False), default=0) + 1)
-
-    def _version_path(self, name: str, v: int) -> str:
-        return f"{self.root}/{name}/{VERSION_PREFIX}{v:06d}"
+        last = max(self._versions(name, complete=False), default=(0, ""))[0]
+        return f"{self.root}/{name}/v{last + 1:06d}"
 
     def current_path(self, name: str) -> str | None:
-        vs = self._versions(name)
-        return self._version_path(name, vs[-1]) if vs else None
+        versions = self._versions(name)
+        return versions[-1][1] if versions else None
+
+    def old_paths(self, name: str) -> list[str]:
+        """Folders of the table that no reader needs any more: older versions and those that stopped jobs left."""
+        current = self.current_path(name)
+        return [path for _, path in self._versions(name, complete=False) if current and path < current]
 
     def current_folders(self, name: str) -> list[str]:
         """Folders of the table's newest version: its own and those of the appends that were completed."""
@@ -142,6 +151,17 @@ class TableStore:
         """Write `df` as the new content of the table, schema included."""
         df.write.mode("errorifexists").parquet(self._next_path(name))
 
+    def replace_together(self, tables: dict[str, DataFrame]) -> None:
+        """Replace several tables at one moment: readers see the new content of all or of none."""
+        switch = uuid.uuid4().hex
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{self._next_path(name)}-{switch}")
+        self._switch(switch)
+
+    def _switch(self, switch: str) -> None:
+        path = f"{self.root}/{SWITCHED}/{switch}"
+        self._fs(path).create(self._Path(path), False).close()
+
     def overwrite_partitions(self, name: str, df: DataFrame, partition_cols: str | list[str]) -> None:
         """Replace only the partitions (of `partition_cols`) that `df` holds, in the current version."""
         cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
