@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 VERSION = re.compile(r"v(\d{6,})(?:-(\w+))?")
 SWITCHED = "_switched"
 LOAD_PREFIX = "load-"
+WRITTEN = "written"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -144,8 +145,12 @@ class TableStore:
         if path is None:
             self.replace(name, df)
             return
-        aligned = align_to(df, self.schema(name))
-        aligned.write.mode("errorifexists").parquet(f"{path}/{LOAD_PREFIX}{uuid.uuid4().hex}")
+        load = uuid.uuid4().hex
+        # Readers and file streams skip names that start with an underscore.
+        unfinished, finished = f"{path}/_{LOAD_PREFIX}{load}", f"{path}/{LOAD_PREFIX}{load}"
+        align_to(df, self.schema(name)).write.mode("errorifexists").parquet(unfinished)
+        if not self._fs(path).rename(self._Path(unfinished), self._Path(finished)):
+            raise OSError(f"cannot rename {unfinished} to {finished}")
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Write `df` as the new content of the table, schema included."""
@@ -163,19 +168,34 @@ class TableStore:
         self._fs(path).create(self._Path(path), False).close()
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_cols: str | list[str]) -> None:
-        """Replace only the partitions (of `partition_cols`) that `df` holds, in the current version."""
+        """Replace only the partitions (of `partition_cols`) that `df` holds; read the table with `read_partitions`.
+
+        The new partitions stand beside the old ones, in a folder of their own, and count from when it is complete.
+        """
         cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
         df = df.hint("rebalance", *cols)  # few files a partition, several where one is large
+        path = self.ensure_version(name)
+        written = [st.getPath().getName() for st in self._fs(path).listStatus(self._Path(path))]
+        last = max((int(n.split("=")[1].split("-")[0]) for n in written if n.startswith(f"{WRITTEN}=")), default=0)
+        df.write.partitionBy(*cols).mode("errorifexists").parquet(f"{path}/{WRITTEN}={last + 1:09d}-{uuid.uuid4().hex}")
+
+    def read_partitions(self, name: str) -> DataFrame:
+        """A table written by `overwrite_partitions`: of each partition the rows that were written last."""
         path = self.current_path(name)
-        if path is None:
-            df.write.partitionBy(*cols).mode("errorifexists").parquet(self._next_path(name))
-            return
-        (
-            align_to(df, self.schema(name)).write.partitionBy(*cols)
-            .option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .parquet(path)
-        )
+        newest: dict[str, str] = {}
+        for st in sorted(self._fs(path).listStatus(self._Path(path)), key=lambda st: st.getPath().getName()):
+            folder = st.getPath()
+            if folder.getName().startswith(f"{WRITTEN}=") and self._fs(path).exists(self._Path(folder, "_SUCCESS")):
+                newest |= {p.removeprefix(str(folder.toString())): p for p in self._partitions(folder)}
+        if not newest:
+            raise FileNotFoundError(f"table {name!r} has no partitions under {self.root}")
+        base = str(self._fs(path).makeQualified(self._Path(path)).toString())
+        return self.spark.read.option("basePath", base).parquet(*newest.values()).drop(WRITTEN)
+
+    def _partitions(self, folder) -> list[str]:
+        """Paths of the innermost partition folders under `folder`."""
+        inner = [st.getPath() for st in self._fs(str(folder.toString())).listStatus(folder) if st.isDirectory()]
+        return [p for sub in inner for p in self._partitions(sub)] if inner else [str(folder.toString())]
 
 
 def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:

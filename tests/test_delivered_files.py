@@ -13,6 +13,7 @@ from quarry.operators import text_stats
 from quarry.plans import csv_load, named_tables
 from quarry.plans import customer_flow as flow
 from quarry.sources import csv_files, text_files
+from quarry.sources.feeds import COMM_COLUMNS
 from quarry.sources.tables import TableStore
 
 # Files made up for the test, some of them faulty on purpose.
@@ -124,3 +125,19 @@ def test_named_tables_follow_appends_and_replacements(spark, tmp_path):
     named_tables.publish(store)
     found = other.sql("SELECT count(*), count(DISTINCT cust_id) FROM bronze_comm").first()
     assert tuple(found) == (2, 1)
+
+
+def test_no_header_is_loaded_when_the_cores_change(spark, tmp_path):
+    """Files are split by the number of cores, which can change between the header check and the load."""
+    for i in range(6):
+        lines = "".join(f'{i},INSERT,2025-01-01T00:00:{s:02d}Z,sms\n' for s in range(50))
+        (tmp_path / f"prefs_{i}.csv").write_text("cust_id,event_type,event_ts,reach_via\n" + lines)
+    old = spark.conf.get("spark.sql.files.minPartitionNum", None)
+    try:
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        delivery = csv_files.read_delivery(spark, str(tmp_path), [COMM_COLUMNS])
+        spark.conf.set("spark.sql.files.minPartitionNum", "40")
+        rows = delivery.rows.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum") if old is None else spark.conf.set("spark.sql.files.minPartitionNum", old)
+    assert len(rows) == 300 and all(r.cust_id != "cust_id" for r in rows)

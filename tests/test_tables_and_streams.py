@@ -24,7 +24,33 @@ def test_overwrite_partitions_touches_only_given_buckets(spark, tmp_path):
     s = TableStore(spark, str(tmp_path))
     s.overwrite_partitions("p", spark.createDataFrame([(1, "a"), (2, "b")], "b int, v string"), "b")
     s.overwrite_partitions("p", spark.createDataFrame([(2, "c")], "b int, v string").checkpoint(), "b")
-    assert sorted((r.b, r.v) for r in s.read("p").collect()) == [(1, "a"), (2, "c")]
+    assert sorted((r.b, r.v) for r in s.read_partitions("p").collect()) == [(1, "a"), (2, "c")]
+    # Made up: a write that stopped before it was complete.
+    stopped = f"{s.current_path('p')}/written=000000003-stopped"
+    unmarked = spark.createDataFrame([(1, "lost")], "b int, v string").write.partitionBy("b")
+    unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(stopped)
+    assert sorted((r.b, r.v) for r in s.read_partitions("p").collect()) == [(1, "a"), (2, "c")]
+    s.overwrite_partitions("p", spark.createDataFrame([(1, "d"), (3, "e")], "b int, v string"), "b")
+    assert sorted((r.b, r.v) for r in s.read_partitions("p").collect()) == [(1, "d"), (2, "c"), (3, "e")]
+
+
+def test_streams_skip_unfinished_appends(spark, tmp_path):
+    s = TableStore(spark, str(tmp_path / "tables"))
+    s.create_if_absent(flow.BRONZE_CUSTOMER, flow.BRONZE_CUSTOMER_SCHEMA)
+    # Rows made up for the test.
+    row = ("1", "INSERT", "2025-01-01T00:00:00Z", "a", "b", None, None, "c", "NY", None, None, None, "f")
+    rows = spark.createDataFrame([row], flow.BRONZE_CUSTOMER_SCHEMA)
+    s.append(flow.BRONZE_CUSTOMER, rows)
+
+    def stopped(*paths):
+        raise OSError("stopped")
+
+    s._Path, path = lambda *parts: stopped() if str(parts[0]).rsplit("/", 1)[-1].startswith("_load-") else path(*parts), s._Path
+    with pytest.raises(OSError):
+        s.append(flow.BRONZE_CUSTOMER, rows)
+    s._Path = path
+    jobs.stream_silver_customer(s, str(tmp_path / "checkpoint"))
+    assert jobs.streamed_silver_customer(s).count() == s.read(flow.BRONZE_CUSTOMER).count() == 1
 
 
 def test_rerun_batch_replaces_its_partition(spark, tmp_path):
