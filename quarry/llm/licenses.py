@@ -4,8 +4,9 @@ An SPDX identifier names the licence by itself. Otherwise the parts of a text th
 licence, a copyright or a permission are compared with known statements, standard headers and whole
 licence texts by the cosine of their TF-IDF vectors: every such line, every such paragraph, these
 paragraphs together, and the whole text of a licence file. The best template at or above the
-threshold is the file's own licence. A file without one takes that of a licence file (LICENSE, COPYING, NOTICE and the like)
-in its directory or in the nearest directory above.
+threshold whose licence the part also names, with its version where that matters, gives the file's own
+licence. A file without one takes that of a licence file (LICENSE, COPYING, NOTICE and the like) in its
+directory or in the nearest directory above; one with terms that are not recognised ends the search.
 
 Everything is DataFrame code; the templates are the only table that is broadcast.
 """
@@ -26,8 +27,8 @@ TEMPLATES = {
     "MIT": ["Released under the MIT License", "The MIT License (MIT)", "Licensed under the MIT License"],
     "BSD-2-Clause": ["Licensed under the BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License", "New BSD License"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3"],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2", "Licensed under the GPLv2 license"],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3", "Licensed under the GPLv3 license"],
     "LGPL-3.0": ["This library is licensed under the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3"],
     "MPL-2.0": ["This file is subject to the terms of the Mozilla Public License, version 2.0"],
@@ -56,11 +57,28 @@ HEADERS = {
         "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
     ],
 }
+#: What a part has to hold for its licence to count, by SPDX identifier.
+NAMES = {
+    "Apache-2.0": r"apache",
+    "MIT": r"\bmit\b|permission\W+is\W+hereby\W+granted,\W+free\W+of\W+charge",
+    "BSD-2-Clause": r"\bbsd\b|redistribution\W+and\W+use",
+    "BSD-3-Clause": r"\bbsd\b|redistribution\W+and\W+use",
+    "GPL-2.0": r"\bgpl\W?v?2|general\W+public.*\b2\b",
+    "GPL-3.0": r"\bgpl\W?v?3|general\W+public.*\b3\b",
+    "LGPL-2.1": r"\blgpl\W?v?2|lesser\W+general.*\b2\.1\b",
+    "LGPL-3.0": r"\blgpl\W?v?3|lesser\W+general.*\b3\b",
+    "AGPL-3.0": r"\bagpl|affero",
+    "MPL-2.0": r"\bmpl\b|mozilla",
+    "CC-BY-4.0": r"\bcc\W?by\b|creative\W+commons",
+    "CC-BY-SA-4.0": r"\bby\W?sa\b|share\W?alike",
+    "CC-BY-NC-4.0": r"\bby\W?nc\b|non\W?commercial",
+    "CC0-1.0": r"\bcc0\b",
+}
 SPEAKS = r"(?i)licen[cs]|copyright|public domain|permission is|creative commons|redistribution"
 #: Lines without a letter or digit, such as empty comment lines, part paragraphs.
 BETWEEN = r"[\n\r][^\p{L}\p{N}]*[\n\r]"
 SPDX = r"SPDX-License-Identifier:\s*\(?([A-Za-z0-9.+-]+(?: +(?:AND|OR|WITH) +[A-Za-z0-9.+-]+)*)"
-LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)(\.\w+)?$"
+LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)(\.\w+|-[a-z]+(-?[\d.]*\d)?(\.(txt|md|rst))?)?$"
 
 
 def templates() -> list[tuple[str, str]]:
@@ -103,8 +121,9 @@ def own_licences(files: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     idf = idf.select("term", (F.log((1 + F.col("total")) / (1 + F.col("df"))) + 1).alias("idf"))
 
     known = spark.createDataFrame([(i, *template) for i, template in enumerate(templates())], "template int, licence string, line string")
-    weights = _terms(known, "licence", "template").join(idf, "term", "left")
-    weights = weights.select("licence", "template", "term", (F.col("tf") * F.coalesce("idf", F.lit(1.0))).alias("weight"))
+    weights = _terms(known, "licence", "template").join(idf, "term", "left").crossJoin(total)
+    unseen = F.log(1 + F.col("total")) + 1
+    weights = weights.select("licence", "template", "term", (F.col("tf") * F.coalesce("idf", unseen)).alias("weight"))
     lengths = weights.groupBy("licence", "template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("template_length"))
     weighted = lines.join(idf, "term").select("unit", "term", (F.col("tf") * F.col("idf")).alias("line_weight"))
     sizes = weighted.groupBy("unit").agg(F.sqrt(F.sum(F.col("line_weight") ** 2)).alias("line_length"))
@@ -119,6 +138,9 @@ def own_licences(files: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         .select("unit", "licence", cosine.alias("cosine"))
         .where(F.col("cosine") >= threshold)
     )
+    names = F.create_map(*[F.lit(x) for name, pattern in NAMES.items() for x in (name, f"(?is){pattern}")])
+    texts = stated.select("unit", "line").dropDuplicates(["unit"])
+    found = found.join(texts, "unit").where(F.regexp_like("line", F.element_at(names, F.col("licence"))))
     found = stored(found.groupBy("unit").agg(F.max(F.struct("cosine", "licence")).alias("best")), "licence-matches")
     alike = stated.select("path", "unit").join(found, "unit").select("path", F.lit(False).alias("named"), "best.cosine", "best.licence")
     name = F.regexp_replace(F.regexp_extract("text", SPDX, 1), r"-only\b|-or-later\b|\+", "")
@@ -131,12 +153,17 @@ def file_licences(files: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per different path of `files` (path, text): path, licence, cosine, licence_from.
 
     licence_from is the path itself, or the directory whose licence file the licence comes from. All
-    three are NULL for files that no licence reaches. A NULL path
+    three are NULL for files that no licence reaches, because there is none or because the nearest
+    licence file has terms that are not recognised. A NULL path
     names no file and has no licence; texts that are NULL or empty state nothing.
     """
     folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
     own = stored(own_licences(files, threshold), "own-licences")
-    named = own.where(F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENCE_FILE))
+    name = F.regexp_extract("path", r"([^/]*)$", 1)
+    # A notice without a licence only gives credit; other licence files have terms if they have words.
+    terms = files.where(name.rlike(LICENCE_FILE) & ~name.rlike("(?i)^notice") & F.col("text").rlike(r"[\p{L}\p{N}]"))
+    unknown = terms.select("path", F.lit(None).cast("string").alias("licence"), F.lit(None).cast("double").alias("cosine"))
+    named = own.where(name.rlike(LICENCE_FILE)).unionByName(unknown)
     stating = named.groupBy(folder.alias("above")).agg(F.max(F.struct("cosine", "licence")).alias("stated"))
 
     folders = files.select(folder.alias("folder")).where("folder IS NOT NULL").distinct()
@@ -155,5 +182,5 @@ def file_licences(files: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         "path",
         F.coalesce("licence", "near.licence").alias("licence"),
         "cosine",
-        F.when(F.col("licence").isNotNull(), F.col("path")).otherwise(F.col("near.above")).alias("licence_from"),
+        F.when(F.col("licence").isNotNull(), F.col("path")).when(F.col("near.licence").isNotNull(), F.col("near.above")).alias("licence_from"),
     )

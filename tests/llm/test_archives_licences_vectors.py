@@ -48,14 +48,31 @@ def test_licences_from_lines_and_directories(spark):
     table = spark.createDataFrame([(p, t, "x") for p, t in [*files, files[1]]], "path string, text string, folder string")
     got = {r.path: (r.licence, r.licence_from) for r in licenses.file_licences(table).collect()}
     assert got == {
-        "lib/LICENSE": ("MIT", "lib/LICENSE"), "lib/a.txt": ("MIT", "lib"), "lib/deep/er/b.txt": ("MIT", "lib"),
-        "lib/deep/LICENSE": ("MIT", "lib"), "lib/c.txt": ("Apache-2.0", "lib/c.txt"), "other/d.txt": (None, None),
+        "lib/LICENSE": ("MIT", "lib/LICENSE"), "lib/a.txt": ("MIT", "lib"), "lib/deep/er/b.txt": (None, None),
+        "lib/deep/LICENSE": (None, None), "lib/c.txt": ("Apache-2.0", "lib/c.txt"), "other/d.txt": (None, None),
         "top.txt": (None, None), None: (None, None), "lib/gpl/COPYING": ("GPL-3.0", "lib/gpl/COPYING"),
         "lib/gpl/e.txt": ("GPL-3.0", "lib/gpl"),
     }
     assert licenses.file_licences(table.where("false")).count() == 0
 
 
+def test_licences_are_named_and_unknown_terms_end_inheritance(spark):
+    """Short files made up for the test."""
+    files = [
+        ("LICENSE", "Released under the MIT License."), ("a.c", "Licensed under the GPLv3 license"),
+        ("b.txt", "A license is required to drive this version of the car under the law"),
+        ("vendor/LICENSE", "All rights reserved. This software is confidential."), ("vendor/a.c", "int a;"),
+        ("two/LICENSE-MIT", "Released under the MIT License."), ("two/NOTICE", "Thanks to all."), ("two/x.c", "int x;"),
+        ("blank/LICENSE", " "), ("blank/y.c", "int y;"),
+    ]
+    got = licenses.file_licences(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r.path: (r.licence, r.licence_from) for r in got} == {
+        "LICENSE": ("MIT", "LICENSE"), "a.c": ("GPL-3.0", "a.c"), "b.txt": ("MIT", ""), "vendor/LICENSE": (None, None),
+        "vendor/a.c": (None, None), "two/LICENSE-MIT": ("MIT", "two/LICENSE-MIT"), "two/NOTICE": ("MIT", "two"),
+        "two/x.c": ("MIT", "two"), "blank/LICENSE": ("MIT", ""), "blank/y.c": ("MIT", ""),
+    }
+
+
 def test_licence_at_the_top_reaches_all_folders(spark):
     files = [("LICENSE", "Released under the MIT License."), ("a.txt", "a"), ("src/b.txt", "b"), ("src/deep/c.txt", "c")]
     got = licenses.file_licences(spark.createDataFrame(files, "path string, text string")).collect()
