@@ -1,95 +1,186 @@
 """Interleaving of sources so that every stretch of the corpus has the target weights.
 
-The rows of each source are cut into blocks. A source with weight w is treated like a
-periodic job that needs a share w of the time: its i-th block (from 0) may not start before
-slot floor(i / w) and has to be done by slot ceil((i + 1) / w). Taking, in every slot, the
-released block with the earliest deadline keeps every source within less than one block of
-its share at any time (proportional-fair scheduling).
-
-Weights are whole shares of a period, so the schedule repeats: only one period is worked out,
-and every block's slot follows from it by arithmetic in parallel. When a source is used up, the
-others go on with their shares of a shorter period; no row is dropped or repeated.
+The rows of each source are cut into blocks. With weight a among sources of weight A in all, a source
+earns a/A of a block in every slot; when a source is used up, the others share its part. So a
+source's i-th block (from 0) is released in the slot in which i blocks are earned, and due when i + 1
+are. Taking, in every slot, the released block with the earliest deadline keeps every source within
+less than one block of its share at any time (proportional-fair scheduling).
+
+The schedule has one row per block and is worked out in parallel stretches of slots. What is
+placed before a stretch follows from the weights alone: all blocks that are due, and of those only
+released the ones with the earliest deadlines that still fit behind their release. So each task
+continues exactly the schedule that one task would make from the first slot.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from bisect import bisect_right
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.stored import stored
 
-PERIOD = 1000
-QUEUES = 100
+WEIGHT_SUM = 1 << 30
 BLOCK_ROWS = 16
 RUN_ROWS = 2_000
+STRETCH = 1 << 16
+LOOK_BACK = 1 << 20
 
 
-def period_slots(shares: Mapping[int, int]) -> dict[int, list[int]]:
-    """For each queue the slots, from 0, that its blocks take in one period of sum(shares) slots."""
-    period = sum(shares.values())
-    waiting = [(0, -(-period // n), queue, 0) for queue, n in shares.items() if n]
-    heapq.heapify(waiting)
-    ready: list[tuple[int, int, int]] = []
-    slots: dict[int, list[int]] = {queue: [] for queue in shares}
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, deadline, queue, i = heapq.heappop(waiting)
-            heapq.heappush(ready, (deadline, queue, i))
-        _, queue, i = heapq.heappop(ready)
-        slots[queue].append(slot)
-        n, i = shares[queue], i + 1
-        if i < n:
-            heapq.heappush(waiting, (i * period // n, -(-(i + 1) * period // n), queue, i))
-    return slots
-
-
-def schedule(shares: Mapping[int, int], blocks: Mapping[int, int]) -> list[tuple]:
-    """Phases of the whole interleaving, as rows (queue, first, until, per_period, start, period, slots).
-
-    In a phase, blocks `first` to `until` of a queue take the slots `start` + k * `period` + slots[j].
-    A phase lasts while no queue is used up; slots of different phases do not overlap.
+class Schedule:
+    """Earliest-deadline schedule of `blocks[i]` blocks of each source i with whole weights `weights[i]`.
+
+    All times are exact: with e blocks in the sources used up and weight A left, x / a earned blocks
+    per unit of weight are reached at e + A * x / a slots, which is the smallest such value of all phases.
     """
-    left = {queue: n for queue, n in blocks.items() if n}
-    done = dict.fromkeys(left, 0)
-    start, rows = 0, []
-    while left:
-        now = {queue: shares[queue] for queue in left}
-        period, slots = sum(now.values()), period_slots(now)
-        # the phase ends with the slot in which a queue places its last block
-        last = {q: ((n - 1) // now[q]) * period + slots[q][(n - 1) % now[q]] for q, n in left.items()}
-        length = min(last.values()) + 1
-        for queue in list(left):
-            whole, rest = divmod(length, period)
-            placed = whole * now[queue] + sum(slot < rest for slot in slots[queue])
-            rows.append((queue, done[queue], done[queue] + placed, now[queue], start, period, slots[queue]))
-            done[queue] += placed
-            left[queue] -= placed
-            if not left[queue]:
-                del left[queue]
-        start += length
-    return rows
-
-
-def whole_shares(weights: Mapping[int, float], period: int = PERIOD) -> dict[int, int]:
-    """Weights as whole shares of a period, at least one each (largest remainders get the rest)."""
-    total = sum(weights.values())
-    exact = {queue: w / total * period for queue, w in weights.items()}
-    shares = {queue: max(1, int(x)) for queue, x in exact.items()}
-    spare = max(0, period - sum(shares.values()))
-    for queue in sorted(exact, key=lambda q: (int(exact[q]) - exact[q], q))[:spare]:
-        shares[queue] += 1
-    return shares
-
-
-def _queue_of(numbers: Mapping[str | None, int]) -> Column:
-    """A source's queue number; sources that `numbers` does not name share the next one."""
-    others = F.lit(len(numbers))
-    known = [F.lit(x) for name, i in numbers.items() if name is not None for x in (name, i)]
-    found = F.coalesce(F.try_element_at(F.create_map(*known), F.col("source")), others) if known else others
-    return F.when(F.col("source").isNull(), F.lit(numbers.get(None, len(numbers)))).otherwise(found)
+
+    def __init__(self, weights: Sequence[int], blocks: Sequence[int]):
+        self.weights, self.blocks = np.array(weights, np.int64), np.array(blocks, np.int64)
+        self.slots = int(self.blocks.sum())
+        used_up = self.blocks / self.weights
+        order = np.argsort(used_up, kind="stable")
+        self.ends = used_up[order]
+        spent, gone = np.cumsum(self.blocks[order]), np.cumsum(self.weights[order])
+        self.spent = spent - self.blocks[order]
+        self.active = gone[-1] - gone + self.weights[order]
+        until = self.spent - (-self.active * self.blocks[order]) // self.weights[order]
+        self.starts = np.concatenate([[0], until[:-1]])
+
+    def earned(self, slot: int) -> tuple[np.ndarray, np.ndarray]:
+        """Blocks that each source has earned before `slot`, rounded down and up."""
+        phase = np.searchsorted(self.starts, slot, "right") - 1
+        shares, active = self.weights * (slot - self.spent[phase]), self.active[phase]
+        return np.minimum(self.blocks, shares // active), np.minimum(self.blocks, -(-shares // active))
+
+    def placed(self, slot: int) -> np.ndarray:
+        """Blocks of each source in the slots before `slot`."""
+        due, begun = self.earned(slot)
+        spare = slot - int(due.sum())
+        if not spare:
+            return due
+        open_ = np.flatnonzero(begun > due)
+        windows = [self.window(int(i), int(due[i])) for i in open_]
+        released = np.array([window[0] for window in windows])
+        since = np.unique(released)
+        room = self._room(slot, due, since)
+        for at in sorted(range(len(open_)), key=lambda j: (windows[j][1], open_[j])):
+            before = np.searchsorted(since, released[at], "right")
+            if spare and room[:before].min() > 0:
+                room[:before] -= 1
+                due[open_[at]] += 1
+                spare -= 1
+        return due
+
+    def _room(self, slot: int, due: np.ndarray, since: np.ndarray) -> np.ndarray:
+        """For each release in `since`, how many blocks released from it on fit before `slot` besides those due.
+
+        Slots are looked through backwards, in pieces, down to the first release; before that there is room for all.
+        """
+        room, taken, end = np.full(len(since) + 1, slot), 0, slot
+        while end > since[0]:
+            start = max(int(since[0]), end - LOOK_BACK)
+            first, last = self.earned(start)[1], np.minimum(due, self.earned(end)[1])
+            counts = np.maximum(last - first, 0)
+            source = np.repeat(np.arange(len(due)), counts)
+            block = np.arange(len(source)) - np.repeat(np.cumsum(counts) - counts - first, counts)
+            needed = np.bincount(self._released(source, block) - start, minlength=end - start)
+            needed = taken + np.cumsum(needed[::-1])[::-1]
+            at = np.arange(start, end)
+            group, begins = np.unique(np.searchsorted(since, at), return_index=True)
+            room[group] = np.minimum(room[group], np.minimum.reduceat(slot - at - needed, begins))
+            taken, end = int(needed[0]), start
+        return room[:-1]
+
+    def _released(self, source: np.ndarray, block: np.ndarray) -> np.ndarray:
+        near = np.searchsorted(self.ends, block / self.weights[source], "right")
+        phases = [np.clip(near + step, 0, len(self.ends) - 1) for step in (-1, 0, 1)]
+        return np.min([self.spent[p] + self.active[p] * block // self.weights[source] for p in phases], axis=0)
+
+    def window(self, source: int, block: int) -> tuple[int, int]:
+        """Slot from which a block may be placed, and the slot before which it has to be."""
+        weight, times = int(self.weights[source]), []
+        for earned in (block, block + 1):
+            near = bisect_right(self.ends, earned / weight)
+            phases = range(max(0, near - 1), min(len(self.ends), near + 2))
+            times.append([(int(self.spent[p]), int(self.active[p]) * earned) for p in phases])
+        return min(e + x // weight for e, x in times[0]), min(e - (-x // weight) for e, x in times[1])
+
+    def stretch(self, start: int, end: int) -> Iterator[tuple[int, int, int]]:
+        """(source, block, slot) of the slots from `start` to before `end`."""
+        waiting, ready = [], []
+        for source, block in enumerate(self.placed(start).tolist()):
+            if block < self.blocks[source]:
+                waiting.append((*self.window(source, block), source, block))
+        heapq.heapify(waiting)
+        for slot in range(start, min(end, self.slots)):
+            while waiting and waiting[0][0] <= slot:
+                heapq.heappush(ready, heapq.heappop(waiting)[1:])
+            _, source, block = heapq.heappop(ready)
+            yield source, block, slot
+            if block + 1 < self.blocks[source]:
+                heapq.heappush(waiting, (*self.window(source, block + 1), source, block + 1))
+
+
+def whole_weights(weights: Sequence[float]) -> list[int]:
+    """Weights as whole numbers: as they are if they are whole, else as shares of 2^30, at least one each."""
+    total = sum(weights)
+    if total < WEIGHT_SUM and all(w >= 1 and w == int(w) for w in weights):
+        return [int(w) for w in weights]
+    return [max(1, round(w / total * WEIGHT_SUM)) for w in weights]
+
+
+def _target_weights(rows: Mapping[str | None, int], weights: Mapping[str | None, float] | None, exponent: float) -> list[int]:
+    if weights is None:
+        return whole_weights([n**exponent for n in rows.values()])
+    given = {name: w for name, w in weights.items() if w > 0}
+    others = sum(name not in given for name in rows)
+    rest = min(given.values(), default=1.0) / max(1, others)
+    return whole_weights([given.get(name, rest) for name in rows])
+
+
+def _placed_rows(docs: DataFrame, weights: Mapping[str | None, float] | None, exponent: float, block_rows: int) -> DataFrame:
+    """`row`, a struct of a row of `docs`, with mix_queue, mix_slot and mix_position."""
+    spark = docs.sparkSession
+    values = [F.col(f"`{name}`") for name, kind in docs.dtypes if not kind.startswith(("map", "variant"))]
+    runs = max(1, -(-docs.count() // RUN_ROWS))
+    dealt = docs.select(
+        F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"),
+        # NULL is a source of its own, and joins need a key without NULLs
+        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"),
+        F.xxhash64(*values).alias("rank"),
+    ).withColumn("run", F.pmod(F.xxhash64("rank"), F.lit(runs)))
+
+    sizes = stored(dealt.groupBy("key", "run").agg(F.count(F.lit(1)).alias("n")), "run-sizes")
+    found = sizes.groupBy("key").agg(F.sum("n").alias("n")).orderBy("key").collect()
+    rows = {r.key[1:] if r.key else None: r.n for r in found}
+    blocks = [-(-n // block_rows) for n in rows.values()]
+    plan = Schedule(_target_weights(rows, weights, exponent), blocks) if rows else None
+    total = sum(blocks)
+
+    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in batch["id"].tolist():
+                yield pd.DataFrame(plan.stretch(start, start + STRETCH), columns=["mix_queue", "block", "mix_slot"])
+
+    slots = spark.range(0, total, STRETCH, max(1, -(-total // STRETCH))).mapInPandas(stretches, "mix_queue int, block long, mix_slot long")
+    queues = spark.createDataFrame([(r.key, i) for i, r in enumerate(found)], "key string, mix_queue int")
+    earlier = Window.partitionBy("key").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("key", "run", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")).join(queues, "key")
+    # the slots of the few blocks that each run of a source touches
+    touched = F.sequence(F.floor(F.col("before") / block_rows), F.floor((F.col("before") + F.col("n") - 1) / block_rows))
+    by_run = before.withColumn("block", F.explode(touched)).join(slots, ["mix_queue", "block"]).groupBy("key", "run", "mix_queue", "before")
+    by_run = by_run.agg(F.array_sort(F.collect_list(F.struct("block", "mix_slot"))).alias("slots"))
+
+    number = F.row_number().over(Window.partitionBy("key", "run").orderBy("rank")) - 1
+    numbered = dealt.withColumn("number", number).join(by_run, ["key", "run"]).withColumn("number", F.col("number") + F.col("before"))
+    nth = F.floor(F.col("number") / block_rows) - F.floor(F.col("before") / block_rows)
+    placed = numbered.withColumn("mix_slot", F.get("slots", nth.cast("int"))["mix_slot"])
+    return placed.select("row", "mix_queue", "mix_slot", (F.col("mix_slot") * block_rows + F.col("number") % block_rows).alias("mix_position"))
 
 
 def mixed_sources(
@@ -102,69 +193,30 @@ def mixed_sources(
 
     In the order of mix_position (unique, gaps only where a source's last block is short) the
     sources follow `weights`, the target weight by source. Without weights, a source weighs its
-    number of rows to the power `exponent`, which favours small sources. The 100 sources with
-    the largest weights have a queue each; all others, and those without a target, share one more
-    queue, which weighs as much as its rows do (with `weights`: as the smallest target). A NULL
-    source is a source like others. The order within a source is pseudo-random and depends on
-    the row's values alone, so repeated rows stay side by side. Columns of `docs` named like the
-    new ones are replaced.
+    number of rows to the power `exponent`, which favours small sources. Sources without a
+    target share the smallest target equally. A NULL source is a source like others. The order
+    within a source is pseudo-random and depends on the row's values alone, so repeated rows stay
+    side by side. Columns of `docs` named like the new ones are replaced. An empty table gives none.
+
+    Every source has its own queue, numbered by name. The driver and each task hold a few numbers
+    per source, about 100 bytes.
     """
-    spark = docs.sparkSession
-    counts = docs.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    if weights is None:
-        top = counts.orderBy(F.desc("n"), "source").limit(QUEUES).collect()
-        named = {row["source"]: float(row["n"]) ** exponent for row in top}
-    else:
-        top = sorted((item for item in weights.items() if item[1] > 0), key=lambda item: -item[1])
-        named = dict(top[:QUEUES])
-    queue = _queue_of({name: i for i, name in enumerate(named)})
-    values = [F.col(f"`{name}`") for name, kind in docs.dtypes if not kind.startswith(("map", "variant"))]
-    runs = max(1, -(-total // RUN_ROWS))
-    dealt = docs.select(
-        F.struct(*[F.col(f"`{name}`") for name in docs.columns if not name.startswith("mix_")]).alias("row"),
-        queue.alias("mix_queue"),
-        F.xxhash64(*values).alias("rank"),
-    ).withColumn("run", F.pmod(F.xxhash64("rank"), F.lit(runs)))
+    mixed = _placed_rows(docs, weights, exponent, block_rows)
+    new = ["mix_queue", "mix_slot", "mix_position"]
+    own = [F.col("row")[name].alias(name) for name in docs.columns if name not in new]
+    return mixed.select(*own, *new)
 
-    sizes = stored(dealt.groupBy("mix_queue", "run").agg(F.count(F.lit(1)).alias("n")), "run-sizes")
-    filled = {row[0]: row[1] for row in sizes.groupBy("mix_queue").agg(F.sum("n")).collect()}
-    by_queue = list(named.values())
-    rest = filled.get(len(by_queue), 0)
-    by_queue.append(float(rest) ** exponent if weights is None else min(by_queue, default=1.0))
-    phases = schedule(
-        whole_shares({i: by_queue[i] for i in filled}), {i: -(-n // block_rows) for i, n in filled.items()}
-    )
-    phases = spark.createDataFrame(
-        phases, "mix_queue int, first long, until long, per_period int, start long, period int, slots array<int>"
-    )
-    # at most QUEUES + 1 rows, whose phases hold at most QUEUES + 1 periods together
-    plan = F.broadcast(phases.groupBy("mix_queue").agg(F.collect_list(F.struct(*phases.columns[1:])).alias("phases")))
-
-    earlier = Window.partitionBy("mix_queue").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    before = sizes.select("mix_queue", "run", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    number = F.row_number().over(Window.partitionBy("mix_queue", "run").orderBy("rank")) - 1
-    numbered = dealt.withColumn("number", number).join(before, ["mix_queue", "run"]).join(plan, "mix_queue")
-    numbered = numbered.withColumn("number", F.col("number") + F.col("before"))
-    block = F.floor(F.col("number") / block_rows)
-    phase = F.filter("phases", lambda p: (p["first"] <= block) & (block < p["until"]))[0]
-    placed = numbered.withColumn("phase", phase).withColumn("nth", block - F.col("phase.first"))
-    slot = (
-        F.col("phase.start")
-        + F.floor(F.col("nth") / F.col("phase.per_period")) * F.col("phase.period")
-        + F.get("phase.slots", (F.col("nth") % F.col("phase.per_period")).cast("int"))
-    )
-    return placed.withColumn("mix_slot", slot).select(
-        "row.*", "mix_queue", "mix_slot", (F.col("mix_slot") * block_rows + F.col("number") % block_rows).alias("mix_position")
-    )
-
-
-def in_mixed_order(docs: DataFrame, **settings) -> DataFrame:
+
+def in_mixed_order(
+    docs: DataFrame,
+    weights: Mapping[str | None, float] | None = None,
+    exponent: float = 0.5,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
     """The rows of `docs` with its columns, sorted by their place in the mixture over all partitions."""
-    mixed = mixed_sources(docs, **settings)
+    mixed = _placed_rows(docs, weights, exponent, block_rows)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = mixed.repartitionByRange(parts, "mix_position").sortWithinPartitions("mix_position")
-    return ordered.select(*[F.col(f"`{name}`") for name in docs.columns])
+    return mixed.repartitionByRange(parts, "mix_position").sortWithinPartitions("mix_position").select("row.*")
 
 
 def in_written_order(docs: DataFrame) -> DataFrame:

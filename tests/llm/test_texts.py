@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -111,20 +112,63 @@ def test_a_hundred_good_labels_allow_cutoffs(spark):
     assert quality_rules.cutoffs(rows.where("quality = 0")).count() == 0
 
 
+def earned_blocks(weights, blocks):
+    """Blocks that each source has earned after every slot: the others share what a used-up source leaves."""
+    left, now, rows = [Fraction(n) for n in blocks], [Fraction(0)] * len(blocks), []
+    for _ in range(sum(blocks)):
+        time = Fraction(1)
+        while time:
+            active = sum(w for w, n in zip(weights, left) if n)
+            step = min([time, *(n * active / w for w, n in zip(weights, left) if n)])
+            for i, w in enumerate(weights):
+                part = step * w / active if left[i] else 0
+                left[i], now[i] = left[i] - part, now[i] + part
+            time -= step
+        rows.append(list(now))
+    return np.array(rows)
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_schedule_stays_within_one_block_however_it_is_cut(seed):
+    rnd = np.random.default_rng(seed)
+    n = int(rnd.integers(1, 9))
+    weights = [int(w) for w in rnd.choice([1, 2, 3, 7, 50, 400], n)]
+    blocks = [int(b) for b in rnd.integers(1, 60, n)]
+    plan = mixing.Schedule(weights, blocks)
+    whole = list(plan.stretch(0, sum(blocks)))
+    assert sorted(row[:2] for row in whole) == [(i, k) for i, b in enumerate(blocks) for k in range(b)]
+    placed = np.cumsum([[row[0] == i for i in range(n)] for row in whole], axis=0)
+    assert abs(placed - earned_blocks(weights, blocks)).max() < 1
+    for size in (1, 7, 64):
+        assert [row for start in range(0, len(whole), size) for row in plan.stretch(start, start + size)] == whole
+
+
+def test_schedule_does_not_drift():
+    thirds = mixing.Schedule(mixing.whole_weights([1 / 3] * 3), [50_000] * 3)
+    source = np.array([row[0] for row in thirds.stretch(0, 150_000)])
+    for i in range(3):
+        assert abs(np.cumsum(source == i) - np.arange(1, 150_001) / 3).max() < 1
+    weights = np.random.default_rng(1).pareto(1, 1000) + 0.01
+    many = mixing.Schedule(mixing.whole_weights(weights), [10**7] * 1000)
+    for start in (0, 5 * 10**6):
+        source = np.array([row[0] for row in many.stretch(start, start + 20_000)])
+        before = many.placed(start)
+        for i, share in enumerate(weights / weights.sum()):
+            assert abs(before[i] + np.cumsum(source == i) - np.arange(start + 1, start + 20_001) * share).max() < 1.01
+
+
 def test_mixture_follows_its_weights(spark, docs):
-    for shares in ({0: 500, 1: 300, 2: 200}, {0: 1, 1: 1, 2: 7, 3: 4}):
-        period, at = sum(shares.values()), mixing.period_slots(shares)
-        assert sorted(s for slots in at.values() for s in slots) == list(range(period))
-        for queue, slots in at.items():
-            placed = np.searchsorted(slots, np.arange(1, period + 1))
-            assert np.abs(placed - np.arange(1, period + 1) * shares[queue] / period).max() < 1
     many = spark.range(3000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'a', 'b') AS source")
     mixed = mixing.mixed_sources(many, {"a": 1, "b": 1}, block_rows=1).orderBy("mix_position").collect()
     assert [r.mix_position for r in mixed] == list(range(3000))
     share = np.cumsum([r.source == "a" for r in mixed])[:1990]
     assert np.abs(share - np.arange(1, 1991) / 2).max() < 1
-    ordered = mixing.in_mixed_order(docs)
-    assert ordered.columns == docs.columns and sorted(map(str, ordered.collect())) == sorted(map(str, docs.collect()))
+    sources = spark.range(3000).selectExpr("id AS doc_id", "cast(id % 500 AS string) AS source", "id AS mix_ratio", "id AS mix_slot", "id AS `a.b`")
+    mixed = mixing.mixed_sources(sources, block_rows=4)
+    assert mixed.select("mix_queue").distinct().count() == 500 and mixed.select("mix_position").distinct().count() == 3000
+    for rows in (docs, sources):
+        ordered = mixing.in_mixed_order(rows)
+        assert ordered.columns == rows.columns and sorted(map(str, ordered.collect())) == sorted(map(str, rows.collect()))
     assert mixing.mixed_sources(empty(docs)).count() == 0
 
 
