@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.tokens import first_char, line_pieces, piece_token, split_lines
+from quarry.operators.sequence import with_neighbours
 from quarry.sources.tables import materialised
 
 VOWELS = ["a", "e", "i", "o", "u"]
@@ -67,16 +68,17 @@ def approx_distinct_count(tokens: DataFrame, token_col: str = "token", rsd: floa
     )
 
 
-def top_words_bounded(tokens: DataFrame, n: int = 10, token_col: str = "token") -> DataFrame:
-    """word, approx_count of the n most frequent tokens, for texts of any size.
+def top_words_bounded(tokens: DataFrame, n: int = 10, token_col: str = "token", tracked: int = 10_000) -> DataFrame:
+    """word, approx_count of the n most frequent tokens, for texts with too many words to count each.
 
-    The counts come from Spark's partial (map-side) hash aggregate, which
-    merges every task's counts before the shuffle, and the top n from a
-    bounded top-k, so the result is exact: well inside any error bound
-    stated as a share of the token count, with no rows sent through Python.
+    Every task keeps a frequent-items sketch of at most `tracked` words, and only sketches are
+    shuffled and merged. A count is off by at most 3.5 / (`tracked` / 0.75) of all tokens, and exact
+    while there are fewer words than that. Ten times as many words as asked for leave the
+    sketch, so that ties are broken by word.
     """
-    freq = word_frequency(tokens, token_col)
-    return top_words(freq, n).select("word", F.col("count").alias("approx_count"))
+    top = tokens.agg(F.expr(f"approx_top_k(`{token_col}`, {10 * n}, {tracked})").alias("top"))
+    found = top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count"))
+    return top_words(found, n).select("word", F.col("count").alias("approx_count"))
 
 
 def hapax_words(freq: DataFrame) -> DataFrame:
@@ -171,3 +173,26 @@ def term_weights(lines: DataFrame, names: DataFrame) -> DataFrame:
     weight = F.col("count") / F.col("tokens") * F.log(F.col("files") / F.col("books"))
     joined = counts.join(totals, "source_file").join(spread, "word").crossJoin(F.broadcast(files))
     return joined.select(F.col("source_file").alias("book"), "word", "count", "books", weight.alias("weight"))
+
+
+def word_pairs(book_lines: DataFrame) -> DataFrame:
+    """first_word, next_word, count and lift of every pair of tokens that follow each other in a book.
+
+    Lines are read in order of line_no, then line_id; line ends and dropped pieces do not part a pair.
+    The lift says how many times more often the pair occurs than if words followed each other by chance.
+    Each line gets the first token of its book's next line with tokens, so a long book is spread over tasks.
+    """
+    words = F.filter(F.transform(line_pieces("value"), piece_token), lambda token: token != "")
+    lines = book_lines.select("book", "line_no", "line_id", words.alias("tokens")).where(F.size("tokens") > 0)
+    following = {"after": F.struct("book", F.col("tokens")[0].alias("token"))}
+    lines = with_neighbours(lines, [F.col("book"), F.col("line_no"), F.col("line_id")], following)
+    same_book = F.col("after.book") == F.col("book")
+    nexts = F.concat(F.slice("tokens", 2, F.size("tokens")), F.when(same_book, F.array("after.token")).otherwise(F.array().cast("array<string>")))
+    pairs = lines.select(F.inline(F.arrays_zip(F.col("tokens").alias("first_word"), nexts.alias("next_word")))).where("next_word IS NOT NULL")
+    counts = materialised(pairs.groupBy("first_word", "next_word").agg(F.count(F.lit(1)).alias("count")))
+    firsts = materialised(counts.groupBy("first_word").agg(F.sum("count").alias("as_first")))
+    seconds = materialised(counts.groupBy("next_word").agg(F.sum("count").alias("as_next")))
+    total = firsts.agg(F.sum("as_first").alias("pairs"))
+    joined = counts.join(firsts, "first_word").join(seconds, "next_word").crossJoin(F.broadcast(total))
+    lift = F.col("count").cast("double") * F.col("pairs") / (F.col("as_first").cast("double") * F.col("as_next"))
+    return joined.select("first_word", "next_word", "count", lift.alias("lift"))

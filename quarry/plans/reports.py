@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from quarry.operators import customer as cu
 from quarry.operators import scd2
 from quarry.operators import text_stats as ts
+from quarry.operators.change_feed import change_feed
+from quarry.operators.formats import format_profile
 from quarry.operators.households import households
 from quarry.operators.restatements import month_start_restatements as restatements
 from quarry.operators.timeline import preference_timeline
@@ -93,10 +95,15 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten most frequent words with counts well within the allowed error (see text_stats.top_words_bounded)."""
+    """Ten most frequent words with approximate counts, from a sketch of bounded size."""
     return ts.top_words_bounded(book_tokens(spark, folder), 10)
 
 
+def word_pair_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """Which words follow each other in the books, how often, and how much more often than by chance."""
+    return ts.word_pairs(feeds(spark, folder).book_lines())
+
+
 # ---------------------------------------------------------------- words over documents
 
 
@@ -163,6 +170,12 @@ def repeat_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
     return cu.repeated_rows(feeds(spark, folder).customer())
 
 
+def bronze_format_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Formats of all text columns of both bronze tables."""
+    customer = format_profile(bronze_customer(spark, folder), "bronze_cust")
+    return customer.unionByName(format_profile(bronze_comm(spark, folder), "bronze_comm"))
+
+
 # ---------------------------------------------------------------- silver customer
 
 
@@ -445,3 +458,8 @@ def customer_households(spark: SparkSession, folder: str) -> DataFrame:
 def month_start_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """How far late files have since changed the dimension as it stood at each month start."""
     return restatements(customer_silver(spark, folder))
+
+
+def customer_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The dimension versions that each delivery added or altered, for copies of the history kept elsewhere."""
+    return change_feed(customer_silver(spark, folder))

@@ -113,3 +113,32 @@ def test_approx_distinct_within_five_percent(spark):
     df = spark.range(20000).select(F.concat(F.lit("w"), F.col("id").cast("string")).alias("token"))
     est = ts.approx_distinct_count(df).first().distinct_count_approx
     assert abs(est - 20000) <= 0.05 * 20000
+
+
+def test_pairs_cross_lines_but_not_books(spark):
+    rows = [(1, "a", 2, "the end"), (2, "a", 1, "of the 123 cat"), (3, "a", 3, "77 --"), (4, "a", 4, "end"), (5, "b", 1, "the"), (6, "c", 1, "the The")]
+    df = spark.createDataFrame(rows, "line_id long, book string, line_no int, value string")
+    got = {(r.first_word, r.next_word): (r["count"], round(r.lift, 6)) for r in ts.word_pairs(df).collect()}
+    assert got == {
+        ("of", "the"): (1, 2.0),
+        ("the", "cat"): (1, 2.0),
+        ("cat", "the"): (1, 2.0),
+        ("the", "end"): (1, 1.0),
+        ("end", "end"): (1, 3.0),
+        ("the", "the"): (1, round(6 / 9, 6)),
+    }
+    assert ts.word_pairs(df.where("false")).count() == 0
+
+
+def test_sketched_top_words_stay_within_their_error(spark):
+    """60,000 different words, far more than the sketch keeps, in several partitions."""
+    rare = spark.range(0, 60_000, 1, 8).select(F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij").alias("token"))
+    often = spark.range(0, 90_000, 1, 8).select(F.concat(F.lit("w"), F.char(97 + F.floor(F.sqrt(F.col("id") % 400)))).alias("token"))
+    tokens = rare.union(often)
+    exact = {r.word: r["count"] for r in ts.word_frequency(tokens).collect()}
+    got = {r.word: r.approx_count for r in ts.top_words_bounded(tokens, 10).collect()}
+    allowed = 0.0005 * 150_000
+    tenth = sorted(exact.values())[-10]
+    assert len(got) == 10 and all(abs(n - exact[word]) <= allowed and exact[word] >= tenth - 2 * allowed for word, n in got.items())
+    assert {word for word, n in exact.items() if n > tenth + 2 * allowed} <= set(got)
+    assert ts.top_words_bounded(tokens.where("false")).count() == 0
