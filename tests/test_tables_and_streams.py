@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import customer_flow as flow
+from quarry.sources.feeds import CUSTOMER_COLUMNS
 from quarry.sources.tables import TableStore
 from quarry.streaming import jobs
 
@@ -76,3 +77,24 @@ def test_reconciliation_fails_when_rows_are_missing(spark, tmp_path):
     s.replace(flow.QUARANTINE_CUSTOMER, spark.range(2))
     got = {r.feed: r.balanced for r in flow.reconciliation(s).collect()}
     assert got == {"customer": True, "comm": True}
+
+
+def test_file_ingest_does_not_read_the_table_again_for_every_batch(spark, tmp_path, monkeypatch):
+    """Rows made up for the test: six files in two runs, one of them already in the table."""
+    names = [f"c{i}.csv" for i in range(6)]
+    register = spark.createDataFrame([(n,) for n in names], "file_name string").withColumn("landed_at", F.timestamp_seconds(F.lit(0)))
+    register.write.parquet(str(tmp_path / "register"))
+    store = TableStore(spark, str(tmp_path / "tables"))
+    store.create_if_absent(flow.BRONZE_CUSTOMER, flow.BRONZE_CUSTOMER_SCHEMA)
+    known = ("0", *[None] * 10, None, "c0.csv")
+    store.append(flow.BRONZE_CUSTOMER, spark.createDataFrame([known], flow.BRONZE_CUSTOMER_SCHEMA))
+    drop, reads, read = tmp_path / "drop", [], store.read
+    drop.mkdir()
+    monkeypatch.setattr(store, "read", lambda name: reads.append(name) or read(name))
+    for landed in (names[:5], names[5:]):
+        for name in landed:
+            (drop / name).write_text(f"{','.join(CUSTOMER_COLUMNS)}\n{name[1]},INSERT,t,a,b,,,c,NY,\n")
+        reads.clear()
+        jobs.ingest_customer_files(store, {"customer": str(drop)}, str(tmp_path / "register"), str(tmp_path / "progress"), 1)
+        assert len(reads) <= 2
+    assert sorted(r.cust_id for r in read(flow.BRONZE_CUSTOMER).collect()) == list("012345")
