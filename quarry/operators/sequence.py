@@ -7,8 +7,8 @@ which splits a hot key across many partitions, sorted within each partition,
 and numbered with a per-partition offset taken from a table of partition
 sizes (one row per partition, so its broadcast is bounded by the partition
 count, not by the data). Values of the next or previous row, or the last known
-value, come from windows within these partitions and, at their edges, from the
-same small table. Where rows are numbered already, `neighbour` finds them with
+value, come from one pass over each of these sorted partitions, which needs no
+further shuffle, and, at their edges, from the same small table. Where rows are numbered already, `neighbour` finds them with
 an equi-join on row number, whose keys are unique and evenly spread.
 
 The partition-tagged rows are checkpointed to reliable storage before they
@@ -20,8 +20,13 @@ the same on every run.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.sources.tables import materialised
 
@@ -40,6 +45,39 @@ def _in_ranges(df: DataFrame, order: list[Column], partitions: int | None) -> Da
     )
 
 
+def _looked_up(following: list[str], preceding: list[str], known: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A pass over sorted rows that replaces columns by their value in the next row, in the previous row, or the last that is not NULL."""
+
+    def ready(rows: pa.RecordBatch, n: int, earlier: dict[str, pa.Array]) -> pa.RecordBatch:
+        """The first `n` rows; `earlier` has the values before them and then those of the last one."""
+        columns = []
+        for name, column in zip(rows.schema.names, rows.columns):
+            new = column.slice(0, n)
+            if name in following:
+                new = column.slice(1, n)
+                new = new if len(new) == n else pa.concat_arrays([new, pa.nulls(1, column.type)])
+            elif name in preceding or name in known:
+                run = pa.concat_arrays([earlier.get(name, pa.nulls(1, column.type)), new])
+                if name in known:
+                    run = run.take(pa.array(np.maximum.accumulate(np.where(run.is_valid(), np.arange(n + 1), 0))))
+                new, earlier[name] = run.slice(name in known, n), run.slice(n)
+            columns.append(new)
+        return pa.RecordBatch.from_arrays(columns, names=rows.schema.names)
+
+    def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, earlier = None, {}  # the last row waits for the one after it
+        for batch in batches:
+            if batch.num_rows:
+                rows = batch if last is None else pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
+                if rows.num_rows > 1:
+                    yield ready(rows, rows.num_rows - 1, earlier)
+                last = rows.slice(rows.num_rows - 1)
+        if last is not None:
+            yield ready(last, 1, earlier)
+
+    return over
+
+
 def with_neighbours(
     df: DataFrame,
     order: list[Column],
@@ -81,12 +119,16 @@ def with_neighbours(
         *[F.lag(f"_seq_to_{name}").over(parts).alias(f"_seq_to_{name}") for name in preceding],
         *[F.last(f"_seq_to_{name}", ignorenulls=True).over(earlier).alias(f"_seq_to_{name}") for name in known],
     )
-    within = Window.partitionBy("_seq_part").orderBy("_seq_mid")
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = tagged.join(F.broadcast(edges), "_seq_part")
-    new = {name: F.when(mid == F.col("_seq_last"), F.col(f"_seq_to_{name}")).otherwise(F.lead(value).over(within)) for name, value in following.items()}
-    new |= {name: F.when(mid == F.col("_seq_first"), F.col(f"_seq_to_{name}")).otherwise(F.lag(value).over(within)) for name, value in preceding.items()}
-    new |= {name: F.coalesce(F.last(value, ignorenulls=True).over(so_far), F.col(f"_seq_to_{name}")) for name, value in known.items()}
+    values = following | preceding | known
+    kept = [F.col(f"`{name}`") for name in df.columns if name not in values]
+    rows = tagged.select("_seq_part", "_seq_mid", *kept, *[value.alias(f"_seq_at_{name}") for name, value in values.items()])
+    within = _looked_up(*[[f"_seq_at_{name}" for name in part] for part in (following, preceding, known)])
+    nullable = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema])
+    placed = rows.mapInArrow(within, nullable).join(F.broadcast(edges), "_seq_part")
+    at, edge = {name: F.col(f"_seq_at_{name}") for name in values}, {name: F.col(f"_seq_to_{name}") for name in values}
+    new = {name: F.when(mid == F.col("_seq_last"), edge[name]).otherwise(at[name]) for name in following}
+    new |= {name: F.when(mid == F.col("_seq_first"), edge[name]).otherwise(at[name]) for name in preceding}
+    new |= {name: F.coalesce(at[name], edge[name]) for name in known}
     if number:
         new[number] = (F.col("_seq_before") + mid - F.col("_seq_first") + 1).cast("bigint")
     return placed.select(*[F.col(f"`{name}`") for name in df.columns if name not in new], *[value.alias(name) for name, value in new.items()])

@@ -30,14 +30,14 @@ def preference_timeline(dimension: DataFrame, preferences: DataFrame, partitions
     version = F.struct("cust_id", "scd_row_id", *CUSTOMER_ATTRIBUTES)
     channel = F.struct("cust_id", "reach_via")
     # Of the versions with one start exactly one lasts, so a start has one row from each history at most.
-    versions = dimension.where(lasting).select("cust_id", "eff_start", version.alias("version"))
-    channels = preferences.where(lasting).select("cust_id", "eff_start", channel.alias("channel"))
-    cuts = versions.unionByName(channels, allowMissingColumns=True).groupBy("cust_id", "eff_start").agg(
-        F.max("version").alias("version"), F.max("channel").alias("channel")
-    )
+    versions = dimension.where(lasting & F.col("cust_id").isNotNull()).select("cust_id", "eff_start", version.alias("version"))
+    # The preferences are joined with the customers, not the timeline, which has all attributes.
+    channels = preferences.where(lasting).join(dimension.select("cust_id").distinct(), "cust_id", "left_semi")
+    channels = channels.select("cust_id", "eff_start", channel.alias("channel"))
+    starts = versions.unionByName(channels, allowMissingColumns=True)
     pieces = with_neighbours(
-        cuts,
-        [F.col("cust_id").asc_nulls_first(), F.col("eff_start").asc_nulls_first()],
+        starts,
+        [F.col("cust_id").asc_nulls_first(), F.col("eff_start").asc_nulls_first(), F.col("version").isNull().asc()],
         following={"next": F.struct("cust_id", "eff_start")},
         known={"version": "version", "channel": "channel"},
         partitions=partitions,
@@ -46,12 +46,12 @@ def preference_timeline(dimension: DataFrame, preferences: DataFrame, partitions
     def own(column: str, value: str) -> Column:
         return F.when(F.col(f"{column}.cust_id") == F.col("cust_id"), F.col(f"{column}.{value}")).alias(value)
 
-    timeline = pieces.select(
+    # Where both histories have a version with one start, the second row knows both.
+    same_start = F.struct("cust_id", "eff_start").eqNullSafe(F.col("next"))
+    return pieces.where(~same_start).select(
         "cust_id",
         F.col("eff_start").alias("valid_from"),
         own("next", "eff_start").alias("valid_to"),
         *[own("version", c) for c in ["scd_row_id", *CUSTOMER_ATTRIBUTES]],
         own("channel", "reach_via"),
-    )
-    known = dimension.select("cust_id").distinct()
-    return timeline.join(known, "cust_id", "left_semi").select(*TIMELINE_COLUMNS)
+    ).select(*TIMELINE_COLUMNS)

@@ -96,3 +96,16 @@ def test_restatements_equal_a_rebuild_for_each_month(spark):
         changed = sum(known[c] != is_now[c] for c in known)
         assert got[month] == (len(known), len(is_now.keys() - known.keys()), changed)
     assert month_start_restatements(silver.where("false")).count() == 0
+
+
+def test_neighbours_need_no_shuffle_after_the_rows_are_in_order(spark):
+    """Made-up rows in more and in fewer partitions than one batch fills."""
+    rows = spark.range(25_000).select("id", F.when(F.col("id") % 7 == 0, F.struct("id")).alias("seventh"))
+    for partitions in (1, 9):
+        found = with_neighbours(
+            rows, [F.col("id").asc()], {"after": F.col("id")}, {"before": F.col("id")}, {"seventh": "seventh"}, "n", partitions
+        )
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "Window" not in plan.split("BroadcastExchange")[0]
+        got = sorted((r.id, r.before, r.after, r.seventh.id, r.n) for r in found.collect())
+        assert got == [(i, i - 1 if i else None, i + 1 if i < 24_999 else None, i // 7 * 7, i + 1) for i in range(25_000)]
