@@ -15,15 +15,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.scd2 import keep_latest
 from quarry.sources.feeds import CUSTOMER_ATTRIBUTES
 from quarry.sources.tables import materialised
 
-# Stands for deliveries without a landing time, which come first.
-UNKNOWN = -(1 << 63)
+# Stands for deliveries without a landing time, which come first; there are smaller numbers, for windows that end before it.
+UNKNOWN = -(1 << 62)
 VERSION = ["cust_id", "event_ts_parsed", *CUSTOMER_ATTRIBUTES]
 NEXT = "cust_id int, time long, batch long, next_time long, first long, part int"
 
@@ -87,43 +87,45 @@ def change_feed(silver: DataFrame, partitions: int | None = None) -> DataFrame:
     `change` is INSERT or UPDATE; the other columns are the version's after the delivery. Replacing
     versions in the order of batch_ts, NULL first, gives the history of all deliveries so far.
     """
-    batch = F.coalesce(F.unix_micros("ingest_ts"), F.lit(UNKNOWN))
-    copy = F.max(F.struct("source_file", "event_type")).alias("copy")
-    copies = materialised(silver.groupBy(*VERSION, batch.alias("batch")).agg(copy).select("*", "copy.*").drop("copy"))
+    batch = F.coalesce(F.unix_micros("ingest_ts"), F.lit(UNKNOWN)).alias("batch")
     time = F.unix_micros("event_ts_parsed").alias("time")
+    copy = F.max(F.struct("source_file", "event_type")).alias("copy")
+    copies = silver.groupBy("cust_id", time, *CUSTOMER_ATTRIBUTES, batch).agg(copy)
+    copies = materialised(copies.select("*", "copy.*", F.lit(True).alias("copied")).drop("copy"))
+    nexts = next_times(copies.groupBy("cust_id", "time").agg(F.min("batch").alias("first")), partitions)
+
+    # All that follows looks at one time of a customer, so the attributes are shuffled once for all of it.
+    rows = copies.unionByName(nexts, allowMissingColumns=True).repartition("cust_id", "time")
+    event = Window.partitionBy("cust_id", "time", "batch")
+    so_far = Window.partitionBy("cust_id", "time").orderBy("batch")
     # of the versions of one time, the one delivered last is followed by the next time, the others by their own
-    last = F.max(F.struct("source_file", "event_type", *CUSTOMER_ATTRIBUTES, "batch")).alias("last")
-    touched = materialised(copies.groupBy("cust_id", time, "batch").agg(last))
-    nexts = next_times(touched.groupBy("cust_id", "time").agg(F.min("batch").alias("first")), partitions)
-
-    events = touched.unionByName(nexts, allowMissingColumns=True).groupBy("cust_id", "time", "batch")
-    events = events.agg(F.max("last").alias("touched"), F.max("next_time").alias("next_time"))
-    order = Window.partitionBy("cust_id", "time").orderBy("batch")  # at most one row per delivery
-    states = events.select(
-        "cust_id", "time", "batch", "touched",
-        F.last("next_time", ignorenulls=True).over(order).alias("next_time"),
-        F.last("touched", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
-    )
-    states = materialised(states)
-
-    new = copies.withColumn("is_new", F.col("batch") == F.min("batch").over(Window.partitionBy(*VERSION)))
-    new = new.withColumn("time", time).join(states.drop("before"), ["cust_id", "time", "batch"])
-    is_last = F.struct(*CUSTOMER_ATTRIBUTES).eqNullSafe(F.struct(*[F.col(f"touched.{name}").alias(name) for name in CUSTOMER_ATTRIBUTES]))
-    new = new.select(
-        "batch", *VERSION, F.lit(True).alias("copied"), "is_new", F.col("batch").alias("copied_in"), "event_type", "source_file",
+    last = F.max(F.when(F.col("copied"), F.struct("source_file", "event_type", *CUSTOMER_ATTRIBUTES, "batch")))
+    rows = rows.withColumns({"touched": last.over(event), "next_time": F.max("next_time").over(event), "row": F.row_number().over(event.orderBy("batch"))})
+    first_copy = F.min(F.when(F.col("copied"), F.col("batch"))).over(Window.partitionBy("cust_id", "time", *CUSTOMER_ATTRIBUTES))
+    states = rows.withColumns({
+        "next_time": F.last("next_time", ignorenulls=True).over(so_far),
+        "before": F.last("touched", ignorenulls=True).over(so_far.rangeBetween(Window.unboundedPreceding, -1)),
+    }).withColumn("is_new", F.col("batch") == first_copy)
+
+    def attributes(of: str) -> list[Column]:
+        return [F.col(f"{of}{name}").alias(name) for name in CUSTOMER_ATTRIBUTES]
+
+    is_last = F.struct(*attributes("")).eqNullSafe(F.struct(*attributes("touched.")))
+    new = F.struct(
+        *attributes(""), F.lit(True).alias("copied"), "is_new", F.col("batch").alias("copied_in"), "event_type", "source_file",
         F.when(is_last, F.col("next_time")).otherwise(F.col("time")).alias("end"),
     )
-    moved = states.where("before IS NOT NULL").select(
-        "batch", "cust_id", F.timestamp_micros("time").alias("event_ts_parsed"),
-        *[F.col(f"before.{name}").alias(name) for name in CUSTOMER_ATTRIBUTES],
-        F.lit(False).alias("copied"), F.lit(False).alias("is_new"), F.col("before.batch").alias("copied_in"),
+    moved = F.struct(
+        *attributes("before."), F.lit(False).alias("copied"), F.lit(False).alias("is_new"), F.col("before.batch").alias("copied_in"),
         F.col("before.event_type").alias("event_type"), F.col("before.source_file").alias("source_file"),
         F.when(F.col("touched").isNull(), F.col("next_time")).otherwise(F.col("time")).alias("end"),
     )
-    changes = keep_latest(new.unionByName(moved), ["batch", *VERSION], ["copied"])
+    found = F.array(F.when(F.col("copied"), new), F.when((F.col("row") == 1) & F.col("before").isNotNull(), moved))
+    changes = states.select("cust_id", "time", "batch", F.inline(F.filter(found, lambda change: change.isNotNull())))
+    changes = keep_latest(changes, ["cust_id", "time", "batch", *CUSTOMER_ATTRIBUTES], ["copied"])
     landed = {name: F.when(F.col(name) != UNKNOWN, F.timestamp_micros(name)) for name in ("batch", "copied_in")}
     return changes.select(
         landed["batch"].alias("batch_ts"), F.when(F.col("is_new"), "INSERT").otherwise("UPDATE").alias("change"),
-        "cust_id", *CUSTOMER_ATTRIBUTES, F.col("event_ts_parsed").alias("eff_start"), F.timestamp_micros("end").alias("eff_end"),
+        "cust_id", *CUSTOMER_ATTRIBUTES, F.timestamp_micros("time").alias("eff_start"), F.timestamp_micros("end").alias("eff_end"),
         F.col("end").isNull().alias("is_current"), "event_type", landed["copied_in"].alias("ingest_ts"), "source_file",
     )

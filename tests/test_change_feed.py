@@ -74,3 +74,10 @@ def test_all_changes_in_turn_give_the_history(spark, folder):
 
 def test_no_rows_give_no_changes(spark):
     assert change_feed(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_attributes_are_shuffled_twice_at_most(spark):
+    """Once to find the copies, which are then stored, and once for all that follows."""
+    plan = change_feed(spark.createDataFrame(made_up_rows(4), SCHEMA), 3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(cust_id") == 2  # the rows, and the few times seen across partitions
+    assert "Join" not in plan
