@@ -418,3 +418,23 @@ def test_preference_as_of_after_all_events_is_current_channel(spark):
     want = reports.comm_current_preference(spark, folder).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
     assert want
+
+
+def test_loads_count_their_rows_without_keeping_them(spark, sf0001, tmp_path, monkeypatch):
+    """Rows go from table to table; a copy kept in memory or on local disk would cost more than a second read."""
+    from pyspark.sql.classic.dataframe import DataFrame as Frame
+
+    from quarry.plans import customer_flow as flow
+    from quarry.sources.feeds import FeedTables
+    from quarry.sources.tables import TableStore
+
+    kept = []
+    persist = Frame.persist
+    monkeypatch.setattr(Frame, "persist", lambda df, *level: kept.append(df) or persist(df, *level))
+    store, feeds = TableStore(spark, str(tmp_path)), FeedTables(spark, sf0001)
+    delivered = feeds.customer().count() + feeds.customer_v2().count()
+    assert [flow.load_bronze_customer(store, feeds) for _ in range(2)] == [delivered, 0]
+    assert [flow.load_bronze_comm(store, feeds) for _ in range(2)] == [feeds.comm().count(), 0]
+    flow.build_silver_customer(store)
+    assert store.read(flow.SILVER_CUSTOMER).count() + store.read(flow.QUARANTINE_CUSTOMER).count() == delivered
+    assert not kept
