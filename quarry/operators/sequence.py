@@ -153,6 +153,33 @@ def global_row_number(
     return numbered.withColumn(name, rn.cast("bigint")).drop("_seq_part", "_seq_mid", "_seq_first", "_seq_before")
 
 
+#: Rows with numbers in one span of this length look for their shift among the few of that span.
+SPAN = 1 << 16
+
+
+def close_gaps(df: DataFrame, removed: DataFrame, number: str, group: str) -> DataFrame:
+    """`df` numbered 1..n again in the same order, after the rows `removed` left it.
+
+    Before that, `number` ran from 1 without gaps, and the rows of a `group` followed each other; only whole
+    groups may have left. Each of them makes one small row, and `df` is neither sorted nor shuffled.
+    """
+    none = removed.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("_last"), F.lit(0).cast("bigint").alias("_n"))
+    gaps = removed.groupBy(group).agg(F.max(number).alias("_last"), F.count(F.lit(1)).alias("_n")).select("_last", "_n")
+    by_place = Window.orderBy("_last")
+    stretches = gaps.unionByName(none).select(
+        F.sum("_n").over(by_place).alias("_shift"),
+        (F.col("_last") + 1).alias("_from"),
+        F.lead(F.col("_last") - F.col("_n")).over(by_place).alias("_to"),
+    )
+    top = df.agg(F.max(number).alias("_top"))
+    stretches = stretches.crossJoin(F.broadcast(top)).withColumn("_to", F.coalesce("_to", "_top")).where("_from <= _to")
+    spans = F.sequence(F.floor(F.col("_from") / SPAN), F.floor(F.col("_to") / SPAN))
+    stretches = stretches.select("_shift", "_from", "_to", F.explode(spans).alias("_span"))
+    here = (F.floor(F.col(number) / SPAN) == F.col("_span")) & F.col(number).between(F.col("_from"), F.col("_to"))
+    found = df.join(F.broadcast(stretches), here)
+    return found.withColumn(number, F.col(number) - F.col("_shift")).select(*df.columns)
+
+
 def neighbour(
     df: DataFrame,
     seq_col: str,

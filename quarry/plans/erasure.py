@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.parsing import parse_int32
 from quarry.operators import scd2
-from quarry.operators.sequence import global_row_number
+from quarry.operators.sequence import close_gaps
 from quarry.plans import customer_flow as flow
 from quarry.plans.named_tables import PUBLISHED
 from quarry.sources.tables import TableStore
@@ -53,8 +53,8 @@ def erase_customers(store: TableStore, ids: Iterable[int]) -> DataFrame:
     for name, table in PUBLISHED.items():
         cust_id = F.col(ID_COLUMNS[table]) if table in ID_COLUMNS else parse_int32("cust_id")
         after[table] = before[name].join(erased, cust_id == F.col("erased_id"), "left_anti")
-    dimension = after[flow.DIMENSION].withColumnRenamed("scd_row_id", "old_id")
-    after[flow.DIMENSION] = global_row_number(dimension, [F.col("old_id")], "scd_row_id").select(*scd2.DIMENSION_COLUMNS)
+    gone = store.read(flow.DIMENSION).join(erased, F.col("cust_id") == F.col("erased_id"), "left_semi")
+    after[flow.DIMENSION] = close_gaps(after[flow.DIMENSION], gone, "scd_row_id", "cust_id").select(*scd2.DIMENSION_COLUMNS)
     store.replace_together(after)
 
     report = None

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import parse_int32
+from quarry.operators import sequence
 from quarry.plans import customer_flow as flow
 from quarry.plans import erasure
 from quarry.plans.named_tables import PUBLISHED
@@ -53,3 +54,14 @@ def test_erasure_equals_a_flow_without_the_customer(spark, sf0001, tmp_path):
     assert rows_of(store) == erased
     assert all(r.removed_rows == 0 for r in erasure.erase_customers(store, [1000]).collect())
     assert all(store.old_paths(table) for table in PUBLISHED.values())
+
+
+@pytest.mark.parametrize("gone", [[], [1], [2, 3], [1, 3, 6], [6], [1, 2, 3, 4, 5, 6]])
+def test_numbers_close_up_without_a_sort(spark, monkeypatch, gone):
+    monkeypatch.setattr(sequence, "SPAN", 4)
+    owners = [1] * 3 + [2] * 9 + [3] + [4] * 6 + [5] + [6] * 2
+    rows = spark.createDataFrame(list(enumerate(owners, 1)), "id long, owner int")
+    left = rows.where(~F.col("owner").isin(gone)) if gone else rows
+    closed = sequence.close_gaps(left, rows.where(F.col("owner").isin(gone)), "id", "owner")
+    assert sorted(map(tuple, closed.collect())) == list(enumerate([o for o in owners if o not in gone], 1))
+    assert "rangepartitioning" not in closed._jdf.queryExecution().executedPlan().toString()
