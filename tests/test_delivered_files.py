@@ -141,3 +141,10 @@ def test_no_header_is_loaded_when_the_cores_change(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum") if old is None else spark.conf.set("spark.sql.files.minPartitionNum", old)
     assert len(rows) == 300 and all(r.cust_id != "cust_id" for r in rows)
+
+
+def test_lines_stay_in_place_when_matched_with_their_file(spark, tmp_path):
+    drop, _ = landed(spark, tmp_path)
+    found = csv_files.read_delivery(spark, drop, csv_load.COMM_LAYOUTS)
+    for lines in (found.rows, found.bad_lines):
+        assert "hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
