@@ -19,17 +19,19 @@ class Rule:
     breaks: Column
 
 
+def _broken(rules: list[Rule]) -> list[Column]:
+    return [F.when(r.breaks, F.lit(r.code)) for r in rules]
+
+
 def reasons_array(rules: list[Rule]) -> Column:
     """Codes of the broken rules, in rule order; an empty array<string> when none."""
-    parts = [F.when(r.breaks, F.lit(r.code)) for r in rules]
-    return F.filter(F.array(*parts), lambda c: c.isNotNull())
+    return F.filter(F.array(*_broken(rules)), lambda c: c.isNotNull())
 
 
 def tag_rules(df: DataFrame, rules: list[Rule], array_col: str, joined_col: str) -> DataFrame:
-    """Add the broken-rule array and its ',' join (NULL, not '', when nothing broke)."""
-    arr = reasons_array(rules)
-    tagged = df.withColumn(array_col, arr)
-    return tagged.withColumn(
-        joined_col,
-        F.when(F.size(F.col(array_col)) > 0, F.array_join(F.col(array_col), ",")),
-    )
+    """Add the broken-rule array and its ',' join (NULL, not '', when nothing broke).
+
+    The join does not come from the array, so that a filter on it builds no array for each row.
+    """
+    joined = F.nullif(F.concat_ws(",", *_broken(rules)), F.lit(""))
+    return df.withColumns({array_col: reasons_array(rules), joined_col: joined})

@@ -438,3 +438,10 @@ def test_loads_count_their_rows_without_keeping_them(spark, sf0001, tmp_path, mo
     flow.build_silver_customer(store)
     assert store.read(flow.SILVER_CUSTOMER).count() + store.read(flow.QUARANTINE_CUSTOMER).count() == delivered
     assert not kept
+
+
+def test_passing_rows_are_found_without_building_reasons(feeds):
+    bronze = cu.bronze_customer_rows(feeds.customer(), feeds.customer_v2(), feeds.inbound_files())
+    silver = cu.silver_customer(cu.tag_customer(cu.normalize_customer(bronze)))
+    plan = silver._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan and "gettimestamp" not in plan.lower()
